@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.plans import marts, staging
+from orderwell.operators import checks
+from orderwell.plans import data_tests, marts, staging
 from orderwell.session import fresh_dir
 from orderwell.sources.sinks import publish_view, write_table
 from orderwell.sources.tables import read_table
@@ -160,3 +161,89 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     tables = {name: _t(spark, root, name) for name in
               ("raw_orders", "raw_lineitem", "customer_feed", "part_catalog", "geo_nations", "geo_regions")}
     return marts.build_marts(tables)["agg_monthly_revenue"]
+
+
+# ---------------------------------------------------------------- data tests
+
+def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "stg_orders": staging.stage_orders(_t(spark, root, "raw_orders")),
+        "stg_line_items": staging.stage_line_items(_t(spark, root, "raw_lineitem")),
+        "stg_customers": staging.stage_customers(_t(spark, root, "customer_feed")),
+    }
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that occur more than once in staged orders, lines and customers."""
+    staged = _staged(spark, root)
+    uses = [("stg_orders", "order_key"), ("stg_line_items", "order_item_key"),
+            ("stg_customers", "customer_key")]
+    parts = [checks.check_unique(staged[model], column).select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+        F.col("value").cast("string").alias("value"), "n_records") for model, column in uses]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order rows without a customer key."""
+    return checks.check_not_null(_staged(spark, root)["stg_orders"], "customer_key")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded order statuses outside the accepted list, with their row counts."""
+    return checks.check_accepted_values(_staged(spark, root)["stg_orders"], "order_status",
+                                        data_tests.ACCEPTED_ORDER_STATUSES)
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders whose customer key matches no staged customer."""
+    staged = _staged(spark, root)
+    return checks.check_relationships(staged["stg_orders"], "customer_key",
+                                      staged["stg_customers"], "customer_key")
+
+
+def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines whose discount rate lies outside 0 to 0.10."""
+    return checks.check_accepted_range(_staged(spark, root)["stg_line_items"], "discount_rate",
+                                       *data_tests.DISCOUNT_RANGE)
+
+
+def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Line fact rows with a negative net amount."""
+    return checks.check_expression(_stored_fact(spark, root), F.col("net_amount") >= 0)
+
+
+def check_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose header total differs from their line total by more than 1.00."""
+    return checks.check_order_totals(_stored_orders_fact(spark, root),
+                                     data_tests.ORDER_TOTAL_TOLERANCE)
+
+
+FRESHNESS_WARN = dt.timedelta(hours=24)
+FRESHNESS_ERROR = dt.timedelta(hours=48)
+
+
+def check_source_freshness(spark: SparkSession, root: str,
+                           as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """Age of the newest load stamp of raw orders and lines against 24 h / 48 h limits."""
+    return checks.source_freshness(
+        _t(spark, root, "raw_orders"), "orders", as_of, FRESHNESS_WARN, FRESHNESS_ERROR,
+    ).unionByName(checks.source_freshness(
+        _t(spark, root, "raw_lineitem"), "lineitem", as_of, FRESHNESS_WARN, FRESHNESS_ERROR,
+    ))
+
+
+def _built_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    models = _staged(spark, root)
+    models["fct_order_items"] = _stored_fact(spark, root)
+    orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
+    models["fct_orders"] = write_table(marts.orders_fact(models["fct_order_items"], orders),
+                                       fresh_dir(spark, "fct_orders"))
+    models["dim_customers"] = write_table(_customer_dimension(spark, root),
+                                          fresh_dir(spark, "dim_customers"))
+    return models
+
+
+def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Build the models and run the twenty data tests; one row per test with its failures."""
+    return data_tests.test_results(_built_models(spark, root), data_tests.DATA_TESTS)
