@@ -54,3 +54,18 @@ def round_half_up(value: Column, places: int) -> Column:
 def since(ts: Column, as_of: dt.datetime, **window) -> Column:
     """Trailing window: ``ts`` on or after ``as_of`` minus the given timedelta parts."""
     return ts >= F.lit(as_of - dt.timedelta(**window))
+
+
+def ratio_half_up(numerator: Column, denominator: int, places: int) -> Column:
+    """``numerator / denominator`` rounded to ``places`` decimals, halves away from zero, as a double.
+
+    The rounding is done on exact integers (decimal(38,0)), so a value that
+    lies exactly on a half always rounds away from zero, which rounding a
+    binary double cannot promise.
+    """
+    scale = 10 ** places
+    n = numerator.cast("decimal(38,0)")
+    twice = F.abs(n) * F.lit(2 * scale) + F.lit(denominator)
+    step = F.lit(2 * denominator).cast("decimal(38,0)")
+    magnitude = (twice - F.pmod(twice, step)) / step
+    return (F.signum(n) * magnitude / F.lit(scale)).cast("double")

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import checks
-from orderwell.plans import data_tests, marts, staging
+from orderwell.plans import data_tests, marts, monitoring, run_reports, staging
 from orderwell.session import fresh_dir
+from orderwell.sources import run_results
 from orderwell.sources.sinks import publish_view, write_table
 from orderwell.sources.tables import read_table
 
@@ -247,3 +248,72 @@ def _built_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
     """Build the models and run the twenty data tests; one row per test with its failures."""
     return data_tests.test_results(_built_models(spark, root), data_tests.DATA_TESTS)
+
+
+# ---------------------------------------------------------------- operational reports
+
+TRANSFORM_WAREHOUSE = "TRANSFORM_WH"
+MODEL_QUERY_TAG = "warehouse_models"
+MONTHLY_QUOTA = 30
+
+
+def credits_by_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Credits per warehouse over the last 30 days, highest first."""
+    return monitoring.credits_by_warehouse(_t(spark, root, "warehouse_metering"), as_of)
+
+
+def credits_by_day(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Daily credits of the transform warehouse over the last 30 days."""
+    return monitoring.credits_by_day(_t(spark, root, "warehouse_metering"), TRANSFORM_WAREHOUSE, as_of)
+
+
+def slowest_tagged_queries(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """The 20 slowest model-build queries of the last 7 days."""
+    return monitoring.slowest_queries(_t(spark, root, "query_history"), MODEL_QUERY_TAG, as_of)
+
+
+def failed_loads(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """File loads of the last 7 days that did not fully succeed, newest first."""
+    return monitoring.failed_loads(_t(spark, root, "copy_history"), as_of)
+
+
+def table_load_history(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """File-by-file load history of the raw orders table over the last 24 hours."""
+    return monitoring.load_history(_t(spark, root, "copy_history"), "ORDERS", as_of)
+
+
+def budget_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """When the transform warehouse first reaches 75%, 100% and 110% of its monthly quota."""
+    return monitoring.budget_thresholds(_t(spark, root, "warehouse_metering"), TRANSFORM_WAREHOUSE,
+                                        MONTHLY_QUOTA)
+
+
+def reconcile_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the load log says each file loaded against raw rows carrying that file name."""
+    raw = {log_name: _t(spark, root, table) for log_name, table in monitoring.LOG_TABLE_NAMES.items()}
+    return monitoring.reconcile_load_log(_t(spark, root, "copy_history"), raw)
+
+
+def read_run_results(spark: SparkSession, root: str) -> DataFrame:
+    """One row per executed node of every readable run-result document."""
+    return run_results.read_run_results(_t(spark, root, "run_results"))
+
+
+def unreadable_run_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Run ids whose uploaded document is not valid JSON."""
+    return run_results.unreadable_runs(_t(spark, root, "run_results"))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: node count, problem count and whether the run failed."""
+    return run_reports.run_summary(read_run_results(spark, root))
+
+
+def run_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Every node that did not succeed, with upper-case status and the start of its message."""
+    return run_reports.run_problems(read_run_results(spark, root))
+
+
+def slowest_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The five slowest nodes of each run."""
+    return run_reports.slowest_nodes(read_run_results(spark, root))

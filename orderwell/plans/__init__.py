@@ -13,5 +13,9 @@ _HERE = Path(__file__).resolve().parent
 
 
 def reference_sql(name: str) -> str:
-    """Text of the reference statement ``<name>.sql`` kept beside these modules."""
-    return (_HERE / f"{name}.sql").read_text()
+    """Text of the reference statement ``<name>.sql`` kept beside the job's modules."""
+    for folder in (_HERE, _HERE.parent / "sources", _HERE.parent / "streaming"):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference statement named {name}")
