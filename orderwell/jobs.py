@@ -18,10 +18,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.operators import checks
+from orderwell.operators import batches, checks, updates
 from orderwell.plans import data_tests, marts, monitoring, run_reports, staging
 from orderwell.session import fresh_dir
-from orderwell.sources import run_results
+from orderwell.sources import landing as landing_files
+from orderwell.sources import loads, run_results, sinks
 from orderwell.sources.sinks import publish_view, write_table
 from orderwell.sources.tables import read_table
 
@@ -317,3 +318,71 @@ def run_problems(spark: SparkSession, root: str) -> DataFrame:
 def slowest_nodes(spark: SparkSession, root: str) -> DataFrame:
     """The five slowest nodes of each run."""
     return run_reports.slowest_nodes(read_run_results(spark, root))
+
+
+# ---------------------------------------------------------------- batches and raw tables
+
+def _extract(df: DataFrame) -> DataFrame:
+    """A raw table without its audit columns, as the source system delivers it."""
+    return df.drop("_loaded_at", "_source_file")
+
+
+def split_orders_at_cutoff(spark: SparkSession, root: str, cutoff: dt.date = BATCH_CUTOFF) -> DataFrame:
+    """Raw orders tagged 'history' (before the cutoff) or 'next'; undated rows left out."""
+    return batches.split_orders(_t(spark, root, "raw_orders"), cutoff)
+
+
+def lines_of_order_batch(spark: SparkSession, root: str, cutoff: dt.date = BATCH_CUTOFF) -> DataFrame:
+    """Raw lines whose order is in the batch of orders dated on or after the cutoff."""
+    orders = _t(spark, root, "raw_orders")
+    batch = orders.where(F.col("o_orderdate") >= F.lit(cutoff))
+    return batches.lines_for_orders(_t(spark, root, "raw_lineitem"), batch)
+
+
+def export_landing_batch(spark: SparkSession, root: str, cutoff: dt.date = BATCH_CUTOFF,
+                         landing: str | None = None) -> DataFrame:
+    """Export the history and next batches of orders and lines as gzip CSV landing files."""
+    landing = landing or fresh_dir(spark, "landing")
+    return landing_files.export_batches(_extract(_t(spark, root, "raw_orders")),
+                                        _extract(_t(spark, root, "raw_lineitem")), landing, cutoff)
+
+
+def ensure_raw_tables(spark: SparkSession, root: str, orders_path: str | None = None,
+                      lines_path: str | None = None) -> DataFrame:
+    """Create empty raw orders and lines tables unless they exist; returns the orders table."""
+    orders_path = orders_path or fresh_dir(spark, "raw_orders")
+    lines_path = lines_path or fresh_dir(spark, "raw_lineitem")
+    sinks.ensure_table(spark, _t(spark, root, "raw_lineitem"), lines_path)
+    return sinks.ensure_table(spark, _t(spark, root, "raw_orders"), orders_path)
+
+
+BOOTSTRAP_LOADED_AT = dt.datetime(2026, 6, 1, 2, 0, tzinfo=UTC)
+
+
+def bootstrap_history(spark: SparkSession, root: str, cutoff: dt.date = BATCH_CUTOFF,
+                      loaded_at: dt.datetime = BOOTSTRAP_LOADED_AT) -> DataFrame:
+    """Load history orders before the cutoff, and their lines, under one load stamp."""
+    orders, lines = loads.bootstrap_history(_extract(_t(spark, root, "raw_orders")),
+                                            _extract(_t(spark, root, "raw_lineitem")), cutoff, loaded_at)
+    sinks.write_table(lines, fresh_dir(spark, "raw_lineitem"))
+    return sinks.write_table(orders, fresh_dir(spark, "raw_orders"))
+
+
+def replace_reference_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the customer, part, supplier, nation and region tables with full copies."""
+    target = target or fresh_dir(spark, "reference")
+    customers = staging.current_customers(_t(spark, root, "customer_feed")).drop("_loaded_at")
+    for name, source in (("part", "part_catalog"), ("supplier", "supplier_list"),
+                         ("nation", "geo_nations"), ("region", "geo_regions")):
+        sinks.replace_table(_t(spark, root, source), f"{target}/{name}")
+    return sinks.replace_table(customers, f"{target}/customer")
+
+
+def update_rows_where(spark: SparkSession, root: str, customer_key: int = 1,
+                      segment: str = "AUTOMOBILE") -> DataFrame:
+    """Move one customer to another segment in the stored customer table."""
+    table = fresh_dir(spark, "customer")
+    stored = sinks.replace_table(
+        staging.current_customers(_t(spark, root, "customer_feed")).drop("_loaded_at"), table)
+    updated = updates.update_where(stored, F.col("c_custkey") == customer_key, {"c_mktsegment": segment})
+    return sinks.rewrite_table(spark, updated, table)

@@ -14,7 +14,7 @@ _HERE = Path(__file__).resolve().parent
 
 def reference_sql(name: str) -> str:
     """Text of the reference statement ``<name>.sql`` kept beside the job's modules."""
-    for folder in (_HERE, _HERE.parent / "sources", _HERE.parent / "streaming"):
+    for folder in (_HERE, *(_HERE.parent / sub for sub in ("operators", "sources", "streaming"))):
         path = folder / f"{name}.sql"
         if path.exists():
             return path.read_text()
