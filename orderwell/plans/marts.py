@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from orderwell.functions import late_delivery, latest_rows, line_amounts
 from orderwell.operators.joins import broadcast_if_small
 from orderwell.plans.staging import (
-    current_customers, rename_customers, stage_line_items, stage_nations, stage_orders,
-    stage_parts, stage_regions,
+    LINE_RENAMES, current_customers, rename_customers, stage_line_items, stage_nations,
+    stage_orders, stage_parts, stage_regions,
 )
 
 ORDER_ITEM_COLUMNS = [
@@ -53,8 +53,11 @@ def enrich_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Join staged lines to staged orders (inner) and add amounts and the late flag.
 
     ``lines`` holds staged line rows, ``orders`` one staged row per order key.
-    Lines without an order are dropped; ``_loaded_at`` is the line's.
+    Lines without an order are dropped; ``_loaded_at`` is the line's.  Columns
+    the staged lines carry beyond the standard ones follow, in their order.
     """
+    standard = set(stage_line_items_columns())
+    extra = [c for c in lines.columns if c not in standard]
     o = orders.select(
         F.col("order_key").alias("_order_key"), "customer_key", "order_date", "order_status",
     )
@@ -68,9 +71,14 @@ def enrich_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
           ("gross_amount", "discount_amount", "net_amount", "tax_amount", "total_amount")],
         late_delivery(F.col("receipt_date"), F.col("commit_date")).alias("is_late_delivery"),
         "_loaded_at",
+        *extra,
     )
 
 
+def stage_line_items_columns() -> list[str]:
+    return ["order_item_key", *[dst for _, dst in LINE_RENAMES], "_loaded_at"]
+
+
 def order_items_enriched(raw_lineitem: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """One row per line key whose current row has a current order."""
     return enrich_lines(current_line_rows(raw_lineitem), current_order_rows(raw_orders))

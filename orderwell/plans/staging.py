@@ -38,12 +38,16 @@ LINE_RENAMES = [
 ]
 
 
-def stage_line_items(raw_lineitem: DataFrame) -> DataFrame:
-    """One row per raw line row, renamed, with the hashed line key and the load stamp."""
+def stage_line_items(raw_lineitem: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """One row per raw line row, renamed, with the hashed line key and the load stamp.
+
+    ``extra`` maps further raw columns to names to carry after the load stamp.
+    """
     return raw_lineitem.select(
         surrogate_key("l_orderkey", "l_linenumber").alias("order_item_key"),
         *[F.col(src).alias(dst) for src, dst in LINE_RENAMES],
         F.col("_loaded_at"),
+        *[F.col(src).alias(dst) for src, dst in (extra or {}).items()],
     )
 
 
