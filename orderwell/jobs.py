@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import batches, checks, updates
-from orderwell.plans import data_tests, marts, monitoring, run_reports, staging
+from orderwell.plans import data_tests, marts, monitoring, refresh, run_reports, staging
 from orderwell.session import fresh_dir
 from orderwell.sources import landing as landing_files
 from orderwell.sources import loads, run_results, sinks
@@ -386,3 +386,13 @@ def update_rows_where(spark: SparkSession, root: str, customer_key: int = 1,
         staging.current_customers(_t(spark, root, "customer_feed")).drop("_loaded_at"), table)
     updated = updates.update_where(stored, F.col("c_custkey") == customer_key, {"c_mktsegment": segment})
     return sinks.rewrite_table(spark, updated, table)
+
+
+# ---------------------------------------------------------------- whole builds
+
+def build_all_models(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Build and test every staging model, mart and the customer snapshot; report each node."""
+    raw = {name: _t(spark, root, name) for name in
+           ("raw_orders", "raw_lineitem", "customer_feed", "part_catalog", "supplier_list",
+            "geo_nations", "geo_regions")}
+    return refresh.build_all_models(spark, raw, fresh_dir(spark, "models"), as_of)

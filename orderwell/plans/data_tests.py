@@ -28,6 +28,11 @@ class DataTest:
     column: str
     test: str
     offending: Callable[[dict[str, DataFrame]], DataFrame]
+    parent: str | None = None      # the other model a relationships test reads
+
+    @property
+    def needs(self) -> list[str]:
+        return [self.model] + ([self.parent] if self.parent else [])
 
     @property
     def name(self) -> str:
@@ -44,7 +49,7 @@ def _not_null(model, column):
 
 def _relationships(model, column, parent, field):
     return DataTest(model, column, "relationships",
-                    lambda m: checks.check_relationships(m[model], column, m[parent], field))
+                    lambda m: checks.check_relationships(m[model], column, m[parent], field), parent)
 
 
 DATA_TESTS: list[DataTest] = [
