@@ -25,12 +25,15 @@ def split_orders(orders: DataFrame, cutoff: dt.date, date_column: str = "o_order
 
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame, order_key: str = "o_orderkey",
-                     line_key: str = "l_orderkey") -> DataFrame:
+                     line_key: str = "l_orderkey", check_size: bool = True) -> DataFrame:
     """Lines whose order key belongs to ``orders``, each line once however often its order repeats.
 
-    This is a semi join on the distinct order keys; the keys are broadcast
-    when a size check shows they are few enough.
+    This is a semi join on the distinct order keys.  With ``check_size`` the
+    keys are counted and broadcast when few enough; without it (for an
+    ``orders`` frame read from a small stored table) Spark's planner decides
+    from the stored size.
     """
     keys = orders.select(F.col(order_key).alias("_batch_key")).where(F.col("_batch_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys, BATCH_KEY_BROADCAST_LIMIT)
+    if check_size:
+        keys = broadcast_if_small(keys, BATCH_KEY_BROADCAST_LIMIT)
     return lines.join(keys, lines[line_key] == keys["_batch_key"], "left_semi")
