@@ -21,6 +21,7 @@ CASES = [
     (jobs.budget_thresholds, "transform_budget_levels"),
     (jobs.reconcile_load_log, "load_log_reconciliation"),
     (jobs.read_run_results, "run_result_nodes"),
+    (jobs.unreadable_run_documents, "unreadable_run_documents"),
     (jobs.run_summary, "run_summaries"),
     (jobs.run_problems, "run_problem_nodes"),
     (jobs.slowest_nodes, "slowest_run_nodes"),
