@@ -1,7 +1,8 @@
 """Marts: the enriched line view, the order and line facts, the dimensions and revenue.
 
-Shuffle layout: lines are hash-partitioned once on the order key; the current
-line per key, the join to orders and the per-order totals all reuse that
+Shuffle layout: the current row per line key and per order key are grouped
+aggregates that combine repeats map-side; the join of lines to orders
+shuffles both on the order key, and the per-order totals reuse that
 partitioning.  Customer-level work aggregates before it joins, so a customer
 with a large share of all orders never lands whole in one join task.
 """
@@ -43,9 +44,13 @@ def current_order_rows(raw_orders: DataFrame) -> DataFrame:
 
 
 def current_line_rows(raw_lineitem: DataFrame) -> DataFrame:
-    """Staged current row of every line key, hash-partitioned on the order key."""
-    by_order = raw_lineitem.repartition("l_orderkey")
-    latest = latest_rows(by_order, ["l_orderkey", "l_linenumber"], what="line row", carry=LINE_CARRY)
+    """Staged current row of every line key.
+
+    The grouped aggregate combines repeated rows inside each task before the
+    shuffle, so even a very large group of exact copies reaches one task as
+    a handful of rows.
+    """
+    latest = latest_rows(raw_lineitem, ["l_orderkey", "l_linenumber"], what="line row", carry=LINE_CARRY)
     return stage_line_items(latest)
 
 

@@ -1,24 +1,54 @@
-"""The customer history (type 2), kept as a stored table between runs."""
+"""The customer history (type 2), kept as a stored table between runs.
+
+Storage: Parquet partitioned by ``closed_month``: 'open' holds every open
+version, 'yyyy-MM' the versions closed in that month.  A run reads only the
+open versions and the current month's closed ones, and rewrites just those
+two partitions in one dynamic partition overwrite, so its cost follows the
+number of customers, not the length of their history, and a failed run leaves
+the history as it was.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderwell.operators.snapshot import snapshot_check
-from orderwell.sources.sinks import read_stored, rewrite_table, write_table
+from orderwell.sources.sinks import read_stored
 
 CUSTOMER_KEY = "customer_key"
 # Columns whose change opens a new customer version.
 CUSTOMER_CHECK_COLUMNS = ["market_segment", "account_balance", "customer_address"]
+PART = "closed_month"
+OPEN = "open"
+
+
+def _with_part(df: DataFrame) -> DataFrame:
+    return df.withColumn(PART, F.when(F.col("valid_to").isNull(), F.lit(OPEN))
+                         .otherwise(F.date_format("valid_to", "yyyy-MM")))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame | None:
+    stored = read_stored(spark, path)
+    return None if stored is None else stored.drop(PART)
 
 
 def snapshot_customers(spark: SparkSession, staged_customers: DataFrame, path: str,
                        as_of: dt.datetime) -> DataFrame:
     """One snapshot run at ``as_of`` over the staged current customers; returns the stored history."""
-    history = read_stored(spark, path)
-    next_state = snapshot_check(history, staged_customers, CUSTOMER_KEY, CUSTOMER_CHECK_COLUMNS, as_of)
-    if history is None:
-        return write_table(next_state, path)
-    return rewrite_table(spark, next_state, path)
+    stored = read_stored(spark, path)
+    if stored is None:
+        first = snapshot_check(None, staged_customers, CUSTOMER_KEY, CUSTOMER_CHECK_COLUMNS, as_of)
+        _with_part(first).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(PART).parquet(path)
+        return read_history(spark, path)
+    closing = F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM")
+    open_rows = stored.where(F.col(PART) == OPEN).drop(PART)
+    closed_this_month = stored.where(F.col(PART) == closing).drop(PART)
+    next_open = snapshot_check(open_rows, staged_customers, CUSTOMER_KEY, CUSTOMER_CHECK_COLUMNS, as_of)
+    (_with_part(next_open.unionByName(closed_this_month))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(path))
+    return read_history(spark, path)
