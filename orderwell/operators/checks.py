@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 def check_accepted_range(rows: DataFrame, column: str, low, high) -> DataFrame:
     """Rows whose ``column`` is below ``low`` or above ``high``; both bounds and NULL pass."""
     c = F.col(column)
+    low, high = (Decimal(v) if isinstance(v, str) else v for v in (low, high))
     return rows.where((c < F.lit(low)) | (c > F.lit(high)))
 
 

@@ -119,3 +119,10 @@ def test_replace_table_replaces(spark, scratch):
     a = spark.range(5).withColumnRenamed("id", "k")
     sinks.replace_table(a, f"{scratch}/t")
     assert sinks.replace_table(a.limit(2), f"{scratch}/t").count() == 2
+
+
+def test_publish_table_in_a_namespace(spark, scratch):
+    table = sinks.publish_table(spark.range(3), "marts_test", "numbers", path=f"{scratch}/numbers")
+    assert table.count() == 3
+    again = sinks.publish_table(spark.range(2), "marts_test", "numbers", path=f"{scratch}/numbers")
+    assert again.count() == 2
