@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import batches, checks, updates
-from orderwell.plans import data_tests, marts, monitoring, refresh, run_reports, staging
+from orderwell.plans import data_tests, deliveries, marts, monitoring, refresh, run_reports, staging
 from orderwell.session import fresh_dir
 from orderwell.sources import landing as landing_files
 from orderwell.sources import loads, run_results, sinks
@@ -396,3 +396,20 @@ def build_all_models(spark: SparkSession, root: str, as_of: dt.datetime = REPORT
            ("raw_orders", "raw_lineitem", "customer_feed", "part_catalog", "supplier_list",
             "geo_nations", "geo_regions")}
     return refresh.build_all_models(spark, raw, fresh_dir(spark, "models"), as_of)
+
+
+# ---------------------------------------------------------------- further reports
+
+def late_delivery_rate_by_ship_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Share of late-delivered fact lines per order month and ship mode."""
+    return marts.late_delivery_rate(enrich_order_items(spark, root))
+
+
+def supplier_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue per supplier and order month, with the supplier's share of the month."""
+    return marts.supplier_monthly_revenue(enrich_order_items(spark, root))
+
+
+def order_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered more than once, with the fields that changed between deliveries."""
+    return deliveries.order_redeliveries(_t(spark, root, "raw_orders"))

@@ -189,3 +189,40 @@ def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_parts": parts_dimension(tables["part_catalog"]),
         "agg_monthly_revenue": monthly_revenue(fct_orders, dim_customers),
     }
+
+
+def late_delivery_rate(order_items: DataFrame) -> DataFrame:
+    """Per order month and ship mode (as delivered): lines, late lines and the late share.
+
+    Lines with an unknown late flag (a missing commit or receipt date) count
+    in ``lines`` but not in ``late_lines``; ``rated_lines`` counts those with
+    a known flag, and ``late_share`` is late over rated lines.
+    """
+    flag = F.col("is_late_delivery")
+    return (order_items.groupBy(F.trunc("order_date", "month").alias("order_month"), "ship_mode")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(flag).alias("rated_lines"),
+                 F.count_if(F.coalesce(flag, F.lit(False))).alias("late_lines"))
+            .withColumn("late_share", F.when(F.col("rated_lines") > 0,
+                                             F.col("late_lines") / F.col("rated_lines"))))
+
+
+def supplier_monthly_revenue(order_items: DataFrame) -> DataFrame:
+    """Net revenue, lines and quantity per supplier and order month, with the supplier's share of the month.
+
+    Lines of undated orders form their own month group (NULL).
+
+    The month totals are a second aggregate of the per-supplier rows (one
+    row per supplier and month), so a supplier that ships a large share of
+    all lines never concentrates in one task.
+    """
+    per_supplier = (order_items.groupBy("supplier_key", F.trunc("order_date", "month").alias("order_month"))
+                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+                         F.sum("net_amount").alias("net_revenue")))
+    month_totals = per_supplier.groupBy(F.col("order_month").alias("_month")).agg(
+        F.sum("net_revenue").alias("_month_net"))
+    joined = per_supplier.join(month_totals, per_supplier["order_month"].eqNullSafe(month_totals["_month"]), "left")
+    return joined.select(
+        "order_month", "supplier_key", "lines", "quantity", "net_revenue",
+        F.when(F.col("_month_net") != 0, (F.col("net_revenue") / F.col("_month_net")).cast("double"))
+        .alias("share_of_month"))

@@ -32,3 +32,17 @@ CASES = [
 def test_model_matches_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), reference_sql(sql))
+
+
+ADDED = [
+    (jobs.late_delivery_rate_by_ship_mode, "late_delivery_rates"),
+    (jobs.supplier_monthly_revenue, "supplier_month_revenue"),
+    (jobs.order_redeliveries, "redelivered_orders"),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_report_matches_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), duck(root), reference_sql(sql))
