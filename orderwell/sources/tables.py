@@ -20,7 +20,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table by name."""
+    """Scan one stored table by name.
+
+    Instants are stored in UTC and every day, month and window of the jobs is
+    a UTC one, so the session's time zone is pinned to UTC first.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 
