@@ -5,6 +5,6 @@ SELECT start_time,
        partitions_scanned, partitions_total, left(query_text, 120) AS query_start
 FROM query_history
 WHERE query_tag = 'warehouse_models'
-  AND start_time >= TIMESTAMPTZ '2026-07-02 00:00:00+00' - INTERVAL 7 DAY
+  AND start_time >= TIMESTAMPTZ '2026-07-02 00:00:00+00' - INTERVAL 168 HOUR
 ORDER BY total_elapsed_time DESC, query_id
 LIMIT 20

@@ -3,8 +3,8 @@ WITH rows AS (
     SELECT DISTINCT * FROM warehouse_metering WHERE warehouse_name = 'TRANSFORM_WH'
 ),
 running AS (
-    SELECT CAST(date_trunc('month', CAST(start_time AS DATE)) AS DATE) AS month, start_time,
-           sum(credits_used) OVER (PARTITION BY date_trunc('month', CAST(start_time AS DATE))
+    SELECT CAST(date_trunc('month', CAST(start_time AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month, start_time,
+           sum(credits_used) OVER (PARTITION BY date_trunc('month', CAST(start_time AT TIME ZONE 'UTC' AS DATE))
                                    ORDER BY start_time) AS to_date
     FROM rows
 ),
