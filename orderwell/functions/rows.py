@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 LAST = 2**63 - 1
 
 
+def row_digest(columns: Sequence[str]) -> F.Column:
+    """64-bit digest of whole rows: the values' hash and which of them are NULL."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return F.xxhash64(nulls, *[F.col(c) for c in columns])
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
                 what: str = "row", carry: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``stamp``.
@@ -18,31 +24,30 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
     Exact repeats at that stamp count once; two different rows at that stamp
     make the job fail with an error naming the key.
 
-    ``carry`` names the columns to return (all by default).  Columns that are
-    not carried still take part in the comparison, through a 64-bit hash, so
-    long text that the caller drops is never shuffled.
+    ``carry`` names the columns to return (all by default); the others only
+    take part in telling rows apart, so long text that the caller drops is
+    never shuffled.
 
     This is one grouped aggregate, so Spark combines rows map-side before the
-    shuffle.  Per key it keeps the greatest and the smallest whole row among
-    those at the greatest stamp (struct ordering); if they differ, two
-    different rows share the stamp.  A row with a NULL stamp is never current
-    while the key has a stamped row.
+    shuffle.  Per key it keeps the whole row with the greatest (stamp, digest)
+    and just the smallest digest at the greatest stamp; two different digests
+    at that stamp mean two different rows.  Rows are told apart by a 64-bit
+    digest of all their values and NULL positions.  A row with a NULL stamp
+    is never current while the key has a stamped row.
     """
     wanted = list(df.columns) if carry is None else list(carry)
     if stamp not in wanted:
         wanted.append(stamp)
     value_cols = [c for c in df.columns if c in wanted and c not in keys]
-    rest = [c for c in df.columns if c not in wanted and c not in keys]
-    fields = [F.col(c) for c in value_cols]
-    if rest:
-        fields.append(F.xxhash64(*[F.col(c) for c in rest]).alias("_rest"))
-    row = F.struct(*fields)
+    compared = [c for c in df.columns if c not in keys]
+    digest = row_digest(compared)
     micros = F.unix_micros(F.col(stamp))
+    row = F.struct(*[F.col(c) for c in value_cols])
     grouped = df.groupBy(*keys).agg(
-        F.max(F.struct(micros.alias("t"), row.alias("r"))).alias("_hi"),
-        F.min(F.struct(F.coalesce(-micros, F.lit(LAST)).alias("t"), row.alias("r"))).alias("_lo"),
+        F.max(F.struct(micros.alias("t"), digest.alias("d"), row.alias("r"))).alias("_hi"),
+        F.min(F.struct(F.coalesce(-micros, F.lit(LAST)).alias("t"), digest.alias("d"))).alias("_lo"),
     )
-    conflict = ~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))
+    conflict = F.col("_hi.d") != F.col("_lo.d")
     key_text = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
     message = F.concat(F.lit(f"two different {what}s share the latest {stamp} for key "), key_text)
     checked = grouped.where(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))

@@ -71,3 +71,18 @@ def test_freshness_boundaries(spark):
     empty = spark.createDataFrame([], "_loaded_at timestamp")
     row = checks.source_freshness(empty, "s", as_of, day, 2 * day).first()
     assert (row.max_loaded_at, row.age_seconds, row.status) == (None, None, "error")
+
+
+def test_latest_rows_picks_the_newest_and_fails_on_conflicts(spark):
+    from orderwell.functions import latest_rows
+
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = spark.createDataFrame(
+        [(1, "a", None, t1), (1, "b", "x", t2), (1, "b", "x", t2), (2, None, "y", t1), (2, "y", None, t1 - dt.timedelta(1))],
+        "k long, a string, b string, _loaded_at timestamp")
+    got = {r.k: (r.a, r.b) for r in latest_rows(rows, ["k"]).collect()}
+    assert got == {1: ("b", "x"), 2: (None, "y")}
+    # NULL swapped between two columns still counts as a different row.
+    clash = rows.unionByName(spark.createDataFrame([(2, "y", None, t1)], rows.schema))
+    with pytest.raises(Exception, match="two different"):
+        latest_rows(clash, ["k"]).collect()
