@@ -2,7 +2,10 @@
 
 Every report takes its clock (``as_of``) as an argument.  Trailing windows
 have an inclusive lower bound and no upper bound.  Logs may hold exact
-repeats; each report counts such a row once.
+repeats; each report counts such a row once.  A log row is identified by its
+natural key (warehouse and hour for metering; table, file and load time for
+the load log), and rows sharing that key are copies, so repeats are dropped
+on the key alone and the scan reads only the columns a report uses.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from orderwell.functions import round_half_up, since
 from orderwell.functions.columns import ratio_half_up
 
 GIB = 1024 ** 3
+METERING_KEY = ["warehouse_name", "start_time"]
+LOAD_LOG_KEY = ["table_name", "file_name", "last_load_time"]
 
 
 def credits_by_warehouse(metering: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """Credits per warehouse over the trailing ``days``, to 2 places, highest first."""
-    recent = metering.where(since(F.col("start_time"), as_of, days=days)).dropDuplicates()
+    recent = metering.where(since(F.col("start_time"), as_of, days=days)).dropDuplicates(METERING_KEY)
     return (recent.groupBy("warehouse_name")
             .agg(round_half_up(F.sum("credits_used"), 2).alias("credits"))
             .orderBy(F.col("credits").desc(), F.col("warehouse_name")))
@@ -32,7 +37,7 @@ def credits_by_day(metering: DataFrame, warehouse: str, as_of: dt.datetime, days
     """Credits per UTC day of one warehouse over the trailing ``days``; idle days have no row."""
     recent = (metering.where((F.col("warehouse_name") == warehouse)
                              & since(F.col("start_time"), as_of, days=days))
-              .dropDuplicates())
+              .dropDuplicates(METERING_KEY))
     return (recent.groupBy(F.to_date("start_time").alias("day"))
             .agg(round_half_up(F.sum("credits_used"), 2).alias("credits"))
             .orderBy("day"))
@@ -65,14 +70,14 @@ def failed_loads(load_log: DataFrame, as_of: dt.datetime, days: int = 7) -> Data
     """Loads over the trailing ``days`` whose status is set and is not 'Loaded', newest first."""
     recent = load_log.where(since(F.col("last_load_time"), as_of, days=days)
                             & F.col("status").isNotNull() & (F.col("status") != "Loaded"))
-    return recent.dropDuplicates().select(*LOAD_COLUMNS).orderBy(F.col("last_load_time").desc())
+    return recent.dropDuplicates(LOAD_LOG_KEY).select(*LOAD_COLUMNS).orderBy(F.col("last_load_time").desc())
 
 
 def load_history(load_log: DataFrame, table: str, as_of: dt.datetime, hours: int = 24) -> DataFrame:
     """File-by-file load history of one table over the trailing ``hours``, any status."""
     recent = load_log.where((F.col("table_name") == table)
                             & since(F.col("last_load_time"), as_of, hours=hours))
-    return recent.dropDuplicates().select(*LOAD_COLUMNS[1:])
+    return recent.dropDuplicates(LOAD_LOG_KEY).select(*LOAD_COLUMNS[1:])
 
 
 # Budget levels: percent of the monthly quota and the action taken when first reached.
@@ -90,7 +95,7 @@ def budget_thresholds(metering: DataFrame, warehouse: str, quota: Decimal | int
     """
     from pyspark.sql import Window
 
-    rows = (metering.where(F.col("warehouse_name") == warehouse).dropDuplicates()
+    rows = (metering.where(F.col("warehouse_name") == warehouse).dropDuplicates(METERING_KEY)
             .select(F.trunc(F.to_date("start_time"), "month").alias("month"), "start_time",
                     "credits_used"))
     running = rows.withColumn(
@@ -121,7 +126,7 @@ def reconcile_load_log(load_log: DataFrame, raw_tables: dict[str, DataFrame]) ->
     One row per table and file on either side; ``matches`` is true only when
     both counts exist and agree.
     """
-    logged = (load_log.where(F.col("status") == "Loaded").dropDuplicates()
+    logged = (load_log.where(F.col("status") == "Loaded").dropDuplicates(LOAD_LOG_KEY)
               .groupBy("table_name", "file_name")
               .agg(F.sum("row_count").cast("bigint").alias("logged_rows")))
     raw = None

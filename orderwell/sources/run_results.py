@@ -18,7 +18,8 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def _parsed(run_results: DataFrame) -> DataFrame:
-    return run_results.select(
+    # Uploads of one run are copies, so each run's document is parsed once.
+    return run_results.dropDuplicates(["run_id"]).select(
         "run_id", F.from_json("document", _PARSE_SCHEMA, _PARSE_OPTIONS).alias("doc"))
 
 
@@ -27,8 +28,8 @@ def read_run_results(run_results: DataFrame) -> DataFrame:
 
     Columns: ``run_id, position`` (0-based place in the results array),
     ``unique_id, status, execution_time, message``.  A document that is not
-    valid JSON gives no rows; a run uploaded twice with identical nodes counts
-    once.
+    valid JSON gives no rows; a run uploaded more than once counts once
+    (uploads of one run id are copies).
     """
     readable = _parsed(run_results).where(F.col(f"doc.{_CORRUPT}").isNull())
     nodes = readable.select("run_id", F.posexplode("doc.results").alias("position", "node"))
@@ -36,7 +37,7 @@ def read_run_results(run_results: DataFrame) -> DataFrame:
         "run_id", F.col("position").cast("int").alias("position"),
         F.col("node.unique_id").alias("unique_id"), F.col("node.status").alias("status"),
         F.col("node.execution_time").alias("execution_time"), F.col("node.message").alias("message"),
-    ).dropDuplicates()
+    )
 
 
 def unreadable_runs(run_results: DataFrame) -> DataFrame:
