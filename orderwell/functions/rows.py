@@ -11,10 +11,31 @@ from pyspark.sql import functions as F
 LAST = 2**63 - 1
 
 
-def row_digest(columns: Sequence[str]) -> F.Column:
-    """64-bit digest of whole rows: the values' hash and which of them are NULL."""
-    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
-    return F.xxhash64(nulls, *[F.col(c) for c in columns])
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_digest_sql(columns: Sequence[str]) -> str:
+    """SQL for a 64-bit digest of whole rows: the values' hash and which of them are NULL."""
+    nulls = "concat(" + ", ".join(f"CASE WHEN {_q(c)} IS NULL THEN '1' ELSE '0' END" for c in columns) + ")"
+    return f"xxhash64({nulls}, " + ", ".join(_q(c) for c in columns) + ")"
+
+
+def _latest_parts(columns: Sequence[str], keys: Sequence[str], stamp: str, what: str,
+                  carry: Sequence[str] | None) -> tuple[list[str], str, str, str]:
+    wanted = list(columns) if carry is None else list(carry)
+    if stamp not in wanted:
+        wanted.append(stamp)
+    value_cols = [c for c in columns if c in wanted and c not in keys]
+    digest = row_digest_sql([c for c in columns if c not in keys])
+    micros = f"unix_micros({_q(stamp)})"
+    row = "named_struct(" + ", ".join(f"'{c}', {_q(c)}" for c in value_cols) + ")"
+    hi = f"max(named_struct('t', {micros}, 'd', {digest}, 'r', {row}))"
+    lo = f"min(named_struct('t', coalesce(-{micros}, {LAST}L), 'd', {digest}))"
+    key_text = "concat_ws(', ', " + ", ".join(f"coalesce(cast({_q(k)} AS string), 'NULL')" for k in keys) + ")"
+    check = (f"CASE WHEN _hi.d <> _lo.d THEN raise_error(concat("
+             f"'two different {what}s share the latest {stamp} for key ', {key_text})) ELSE true END")
+    return value_cols, hi, lo, check
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
@@ -35,26 +56,22 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
     digest of all their values and NULL positions.  A row with a NULL stamp
     is never current while the key has a stamped row.
     """
-    wanted = list(df.columns) if carry is None else list(carry)
-    if stamp not in wanted:
-        wanted.append(stamp)
-    value_cols = [c for c in df.columns if c in wanted and c not in keys]
-    compared = [c for c in df.columns if c not in keys]
-    digest = row_digest(compared)
-    micros = F.unix_micros(F.col(stamp))
-    row = F.struct(*[F.col(c) for c in value_cols])
-    grouped = df.groupBy(*keys).agg(
-        F.max(F.struct(micros.alias("t"), digest.alias("d"), row.alias("r"))).alias("_hi"),
-        F.min(F.struct(F.coalesce(-micros, F.lit(LAST)).alias("t"), digest.alias("d"))).alias("_lo"),
-    )
-    conflict = F.col("_hi.d") != F.col("_lo.d")
-    key_text = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
-    message = F.concat(F.lit(f"two different {what}s share the latest {stamp} for key "), key_text)
-    checked = grouped.where(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))
-    out = checked.select(*keys, *[F.col(f"_hi.r.{c}").alias(c) for c in value_cols])
+    value_cols, hi, lo, check = _latest_parts(df.columns, keys, stamp, what, carry)
+    grouped = df.groupBy(*keys).agg(F.expr(hi).alias("_hi"), F.expr(lo).alias("_lo"))
+    out = grouped.where(F.expr(check)).select(*keys, *[F.col(f"_hi.r.{c}").alias(c) for c in value_cols])
     return out.select(*[c for c in df.columns if c in keys or c in value_cols])
 
 
+def latest_rows_sql(source: str, columns: Sequence[str], keys: Sequence[str], stamp: str = "_loaded_at",
+                    what: str = "row", carry: Sequence[str] | None = None) -> str:
+    """The same selection as :func:`latest_rows`, as Spark SQL over ``source`` with ``columns``."""
+    value_cols, hi, lo, check = _latest_parts(columns, keys, stamp, what, carry)
+    key_list = ", ".join(_q(k) for k in keys)
+    return (f"SELECT {key_list}, " + ", ".join(f"_hi.r.{_q(c)} AS {_q(c)}" for c in value_cols)
+            + f" FROM (SELECT {key_list}, {hi} AS _hi, {lo} AS _lo FROM {source} GROUP BY {key_list})"
+            + f" WHERE {check}")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop exact repeats (all columns equal)."""
     return df.dropDuplicates()

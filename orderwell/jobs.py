@@ -23,8 +23,8 @@ from orderwell.plans import data_tests, deliveries, marts, monitoring, refresh,
 from orderwell.session import fresh_dir
 from orderwell.sources import landing as landing_files
 from orderwell.sources import loads, run_results, sinks
-from orderwell.sources.sinks import publish_view, write_table
-from orderwell.sources.tables import read_table
+from orderwell.sources.sinks import write_table
+from orderwell.sources.tables import read_table, table_path
 
 UTC = dt.timezone.utc
 REPORT_AS_OF = dt.datetime(2026, 7, 2, 0, 0, tzinfo=UTC)
@@ -70,26 +70,14 @@ def stage_suppliers(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_suppliers(_t(spark, root, "supplier_list"))
 
 
-STAGING_VIEWS = {
-    "stg_orders": (staging.stage_orders, "raw_orders"),
-    "stg_line_items": (staging.stage_line_items, "raw_lineitem"),
-    "stg_customers": (staging.stage_customers, "customer_feed"),
-    "stg_nations": (staging.stage_nations, "geo_nations"),
-    "stg_regions": (staging.stage_regions, "geo_regions"),
-    "stg_parts": (staging.stage_parts, "part_catalog"),
-    "stg_suppliers": (staging.stage_suppliers, "supplier_list"),
-}
-
-
 def publish_staging_views(spark: SparkSession, root: str) -> list[str]:
-    """Publish the seven staging models as named views over the raw tables.
+    """Publish the seven staging models as named views over the raw tables below ``root``.
 
-    Views are lazy plans over the table scans, so rows added to the raw
+    The views are SQL over the tables' folders, so rows added to the raw
     tables show the next time a view is queried.
     """
-    for view, (model, table) in STAGING_VIEWS.items():
-        publish_view(model(_t(spark, root, table)), view)
-    return list(STAGING_VIEWS)
+    paths = {table: table_path(root, table) for table in staging.STAGING_SOURCES.values()}
+    return staging.publish_staging_views(spark, paths)
 
 
 def build_staging_models(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,7 @@ def stage_line_items_columns() -> list[str]:
     return ["order_item_key", *[dst for _, dst in LINE_RENAMES], "_loaded_at"]
 
 
+
 def order_items_enriched(raw_lineitem: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """One row per line key whose current row has a current order."""
     return enrich_lines(current_line_rows(raw_lineitem), current_order_rows(raw_orders))

@@ -3,31 +3,37 @@
 Staging never deduplicates raw facts: repeats and redeliveries stay, so the
 data tests can see them.  Customers are the exception: the feed is a series of
 deliveries, and the staged table is each customer's current row.
+
+Each model is a list of Spark SQL select expressions, used both by the
+DataFrame functions below and by the published views, which are SQL text over
+the raw tables' folders so that they list the folders afresh on every query
+and show newly loaded rows without being republished.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from orderwell.functions import decode_order_status, latest_rows, surrogate_key
+from orderwell.functions.columns import ORDER_STATUS_NAMES
+from orderwell.functions.keys import NULL_PART
+from orderwell.functions.rows import latest_rows, latest_rows_sql
+from orderwell.schemas import CUSTOMER_FIELDS
 
 
-def stage_orders(raw_orders: DataFrame) -> DataFrame:
-    """One row per raw order row, renamed, with the decoded status and the load stamp."""
-    return raw_orders.select(
-        F.col("o_orderkey").alias("order_key"),
-        F.col("o_custkey").alias("customer_key"),
-        F.col("o_orderstatus").alias("order_status_code"),
-        decode_order_status(F.col("o_orderstatus")).alias("order_status"),
-        F.col("o_totalprice").alias("total_price"),
-        F.col("o_orderdate").alias("order_date"),
-        F.col("o_orderpriority").alias("order_priority"),
-        F.col("o_clerk").alias("clerk_name"),
-        F.col("o_shippriority").alias("ship_priority"),
-        F.col("_loaded_at"),
-    )
+def _renames(pairs) -> list[str]:
+    return [f"`{src}` AS `{dst}`" for src, dst in pairs]
+
 
+STATUS_DECODE = ("CASE o_orderstatus "
+                 + " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in ORDER_STATUS_NAMES.items())
+                 + " END")
+
+ORDER_SELECT = [
+    "o_orderkey AS order_key", "o_custkey AS customer_key", "o_orderstatus AS order_status_code",
+    f"{STATUS_DECODE} AS order_status", "o_totalprice AS total_price", "o_orderdate AS order_date",
+    "o_orderpriority AS order_priority", "o_clerk AS clerk_name", "o_shippriority AS ship_priority",
+    "_loaded_at",
+]
 
 LINE_RENAMES = [
     ("l_orderkey", "order_key"), ("l_linenumber", "line_number"), ("l_partkey", "part_key"),
@@ -36,6 +42,37 @@ LINE_RENAMES = [
     ("l_linestatus", "line_status"), ("l_shipdate", "ship_date"), ("l_commitdate", "commit_date"),
     ("l_receiptdate", "receipt_date"), ("l_shipmode", "ship_mode"),
 ]
+LINE_KEY = ("md5(concat_ws('-', "
+            + ", ".join(f"coalesce(cast({c} AS string), '{NULL_PART}')" for c in ("l_orderkey", "l_linenumber"))
+            + ")) AS order_item_key")
+LINE_SELECT = [LINE_KEY, *_renames(LINE_RENAMES), "_loaded_at"]
+
+CUSTOMER_RENAMES = [
+    ("c_custkey", "customer_key"), ("c_name", "customer_name"), ("c_address", "customer_address"),
+    ("c_nationkey", "nation_key"), ("c_phone", "phone_number"), ("c_acctbal", "account_balance"),
+    ("c_mktsegment", "market_segment"),
+]
+CUSTOMER_SELECT = _renames(CUSTOMER_RENAMES)
+CUSTOMER_FEED_COLUMNS = [*CUSTOMER_FIELDS.fieldNames(), "_loaded_at"]
+
+NATION_SELECT = _renames([("n_nationkey", "nation_key"), ("n_name", "nation_name"), ("n_regionkey", "region_key")])
+REGION_SELECT = _renames([("r_regionkey", "region_key"), ("r_name", "region_name")])
+PART_RENAMES = [
+    ("p_partkey", "part_key"), ("p_name", "part_name"), ("p_mfgr", "manufacturer"),
+    ("p_brand", "brand"), ("p_type", "part_type"), ("p_size", "part_size"),
+    ("p_container", "container"), ("p_retailprice", "retail_price"),
+]
+PART_SELECT = _renames(PART_RENAMES)
+SUPPLIER_SELECT = _renames([("s_suppkey", "supplier_key"), ("s_name", "supplier_name"),
+                            ("s_nationkey", "nation_key"), ("s_acctbal", "account_balance")])
+
+
+def stage_orders(raw_orders: DataFrame) -> DataFrame:
+    """One row per raw order row, renamed, with the decoded status and the load stamp.
+
+    The status decode is exact and case-sensitive; unknown codes give NULL.
+    """
+    return raw_orders.selectExpr(*ORDER_SELECT)
 
 
 def stage_line_items(raw_lineitem: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
@@ -43,19 +80,7 @@ def stage_line_items(raw_lineitem: DataFrame, extra: dict[str, str] | None = Non
 
     ``extra`` maps further raw columns to names to carry after the load stamp.
     """
-    return raw_lineitem.select(
-        surrogate_key("l_orderkey", "l_linenumber").alias("order_item_key"),
-        *[F.col(src).alias(dst) for src, dst in LINE_RENAMES],
-        F.col("_loaded_at"),
-        *[F.col(src).alias(dst) for src, dst in (extra or {}).items()],
-    )
-
-
-CUSTOMER_RENAMES = [
-    ("c_custkey", "customer_key"), ("c_name", "customer_name"), ("c_address", "customer_address"),
-    ("c_nationkey", "nation_key"), ("c_phone", "phone_number"), ("c_acctbal", "account_balance"),
-    ("c_mktsegment", "market_segment"),
-]
+    return raw_lineitem.selectExpr(*LINE_SELECT, *_renames((extra or {}).items()))
 
 
 def current_customers(customer_feed: DataFrame) -> DataFrame:
@@ -64,7 +89,7 @@ def current_customers(customer_feed: DataFrame) -> DataFrame:
 
 
 def rename_customers(customers: DataFrame) -> DataFrame:
-    return customers.select(*[F.col(src).alias(dst) for src, dst in CUSTOMER_RENAMES])
+    return customers.selectExpr(*CUSTOMER_SELECT)
 
 
 def stage_customers(customer_feed: DataFrame) -> DataFrame:
@@ -73,38 +98,19 @@ def stage_customers(customer_feed: DataFrame) -> DataFrame:
 
 
 def stage_nations(geo_nations: DataFrame) -> DataFrame:
-    return geo_nations.select(
-        F.col("n_nationkey").alias("nation_key"),
-        F.col("n_name").alias("nation_name"),
-        F.col("n_regionkey").alias("region_key"),
-    )
+    return geo_nations.selectExpr(*NATION_SELECT)
 
 
 def stage_regions(geo_regions: DataFrame) -> DataFrame:
-    return geo_regions.select(
-        F.col("r_regionkey").alias("region_key"),
-        F.col("r_name").alias("region_name"),
-    )
-
-
-PART_RENAMES = [
-    ("p_partkey", "part_key"), ("p_name", "part_name"), ("p_mfgr", "manufacturer"),
-    ("p_brand", "brand"), ("p_type", "part_type"), ("p_size", "part_size"),
-    ("p_container", "container"), ("p_retailprice", "retail_price"),
-]
+    return geo_regions.selectExpr(*REGION_SELECT)
 
 
 def stage_parts(part_catalog: DataFrame) -> DataFrame:
-    return part_catalog.select(*[F.col(src).alias(dst) for src, dst in PART_RENAMES])
+    return part_catalog.selectExpr(*PART_SELECT)
 
 
 def stage_suppliers(supplier_list: DataFrame) -> DataFrame:
-    return supplier_list.select(
-        F.col("s_suppkey").alias("supplier_key"),
-        F.col("s_name").alias("supplier_name"),
-        F.col("s_nationkey").alias("nation_key"),
-        F.col("s_acctbal").alias("account_balance"),
-    )
+    return supplier_list.selectExpr(*SUPPLIER_SELECT)
 
 
 def current_orders(raw_orders: DataFrame) -> DataFrame:
@@ -115,3 +121,35 @@ def current_orders(raw_orders: DataFrame) -> DataFrame:
 def current_lines(raw_lineitem: DataFrame) -> DataFrame:
     """Each line key's raw row with the greatest load stamp, staged."""
     return stage_line_items(latest_rows(raw_lineitem, ["l_orderkey", "l_linenumber"], what="line row"))
+
+
+def staging_view_sql(view: str, source: str) -> str:
+    """Spark SQL text of a staging view over ``source`` (a table name or ``parquet.`path```)."""
+    if view == "stg_customers":
+        current = latest_rows_sql(source, CUSTOMER_FEED_COLUMNS, ["c_custkey"], what="customer row")
+        return f"SELECT {', '.join(CUSTOMER_SELECT)} FROM ({current})"
+    select = {
+        "stg_orders": ORDER_SELECT, "stg_line_items": LINE_SELECT, "stg_nations": NATION_SELECT,
+        "stg_regions": REGION_SELECT, "stg_parts": PART_SELECT, "stg_suppliers": SUPPLIER_SELECT,
+    }[view]
+    return f"SELECT {', '.join(select)} FROM {source}"
+
+
+# Staging views and the raw table each reads.
+STAGING_SOURCES = {
+    "stg_orders": "raw_orders", "stg_line_items": "raw_lineitem", "stg_customers": "customer_feed",
+    "stg_nations": "geo_nations", "stg_regions": "geo_regions", "stg_parts": "part_catalog",
+    "stg_suppliers": "supplier_list",
+}
+
+
+def publish_staging_views(spark: SparkSession, table_paths: dict[str, str]) -> list[str]:
+    """Publish the seven staging views as SQL over the raw tables' folders.
+
+    ``table_paths`` maps each raw table name to its Parquet folder.
+    Republishing replaces a view of the same name.
+    """
+    for view, table in STAGING_SOURCES.items():
+        source = "parquet.`" + table_paths[table].replace("`", "``") + "`"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {staging_view_sql(view, source)}")
+    return list(STAGING_SOURCES)

@@ -46,3 +46,19 @@ ADDED = [
 def test_added_report_matches_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), reference_sql(sql))
+
+
+def test_staging_views_show_new_raw_rows(spark, sf001, scratch):
+    from orderwell.plans.staging import STAGING_SOURCES
+
+    for table in STAGING_SOURCES.values():
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    names = jobs.publish_staging_views(spark, scratch)
+    assert len(names) == 7
+    before = spark.table("stg_orders").count()
+    spark.read.parquet(f"{scratch}/raw_orders.parquet").limit(3).write.mode("append") \
+        .parquet(f"{scratch}/raw_orders.parquet")
+    assert spark.table("stg_orders").count() == before + 3
+    assert spark.table("stg_customers").columns == ["customer_key", "customer_name", "customer_address",
+                                                    "nation_key", "phone_number", "account_balance",
+                                                    "market_segment"]
