@@ -8,4 +8,4 @@ from orderwell.functions.columns import (
     decode_order_status, late_delivery, line_amounts, round_half_up, since,
 )
 from orderwell.functions.keys import surrogate_key
-from orderwell.functions.rows import distinct_rows, latest_rows
+from orderwell.functions.rows import latest_rows, latest_rows_sql, row_digest_sql

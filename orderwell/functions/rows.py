@@ -1,4 +1,4 @@
-"""Row selection: the current row of each key, and exact-repeat removal."""
+"""Row selection: the current row of each key."""
 
 from __future__ import annotations
 
@@ -70,8 +70,3 @@ def latest_rows_sql(source: str, columns: Sequence[str], keys: Sequence[str], st
     return (f"SELECT {key_list}, " + ", ".join(f"_hi.r.{_q(c)} AS {_q(c)}" for c in value_cols)
             + f" FROM (SELECT {key_list}, {hi} AS _hi, {lo} AS _lo FROM {source} GROUP BY {key_list})"
             + f" WHERE {check}")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeats (all columns equal)."""
-    return df.dropDuplicates()

@@ -113,16 +113,6 @@ def stage_suppliers(supplier_list: DataFrame) -> DataFrame:
     return supplier_list.selectExpr(*SUPPLIER_SELECT)
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
-    """Each order's raw row with the greatest load stamp, staged."""
-    return stage_orders(latest_rows(raw_orders, ["o_orderkey"], what="order row"))
-
-
-def current_lines(raw_lineitem: DataFrame) -> DataFrame:
-    """Each line key's raw row with the greatest load stamp, staged."""
-    return stage_line_items(latest_rows(raw_lineitem, ["l_orderkey", "l_linenumber"], what="line row"))
-
-
 def staging_view_sql(view: str, source: str) -> str:
     """Spark SQL text of a staging view over ``source`` (a table name or ``parquet.`path```)."""
     if view == "stg_customers":

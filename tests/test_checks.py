@@ -86,3 +86,12 @@ def test_latest_rows_picks_the_newest_and_fails_on_conflicts(spark):
     clash = rows.unionByName(spark.createDataFrame([(2, "y", None, t1)], rows.schema))
     with pytest.raises(Exception, match="two different"):
         latest_rows(clash, ["k"]).collect()
+
+
+def test_surrogate_key_hashes_the_dashed_text(spark):
+    from orderwell.functions import surrogate_key
+
+    row = spark.createDataFrame([(1, 1, None)], "a long, b int, c string").select(
+        surrogate_key("a", "b").alias("k"), surrogate_key("a", "c").alias("with_null")).first()
+    assert row.k == "ea66c06c1e1c05fa9f1aa39d98dc5bc1"
+    assert row.with_null != surrogate_key.__name__ and len(row.with_null) == 32
