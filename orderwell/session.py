@@ -63,6 +63,25 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Folders handed out by fresh_dir in this process; only these may be removed.
+_MADE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root, for one job run."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that :func:`fresh_dir` handed out in this process.
+
+    Any other path is refused, so a job can only clean up after itself.
+    """
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _MADE.discard(path)

@@ -126,3 +126,14 @@ def test_publish_table_in_a_namespace(spark, scratch):
     assert table.count() == 3
     again = sinks.publish_table(spark.range(2), "marts_test", "numbers", path=f"{scratch}/numbers")
     assert again.count() == 2
+
+
+def test_only_own_staging_folders_can_be_removed(spark, scratch):
+    from orderwell.session import fresh_dir, remove_own_dir
+
+    own = fresh_dir(spark, "cleanup")
+    spark.range(2).write.parquet(own)
+    remove_own_dir(spark, own)
+    assert sinks.read_stored(spark, own) is None
+    with pytest.raises(ValueError):
+        remove_own_dir(spark, scratch + "/not-mine")
