@@ -2,7 +2,8 @@
 
 The settings favour large inputs: adaptive execution re-plans joins and
 coalesces or splits shuffle partitions at run time, skewed join partitions are
-split, and every instant is read and written in UTC.
+split, stored tables are compressed with zstd, unreferenced checkpoints are
+cleaned up, and every instant is read and written in UTC.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Checkpoint files are removed once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
