@@ -2,9 +2,10 @@
 
 Each job takes a session and the folder that holds the input tables (one
 Parquet dataset per table, named as in :mod:`orderwell.sources.tables`) and
-returns the job's result as a DataFrame.  Jobs that store tables write them
-below the session's work folder (:func:`orderwell.session.work_root`) and
-return the stored rows.
+returns the job's result as a DataFrame.  Jobs that store tables take an
+optional ``warehouse`` folder, whose tables each build replaces; without one
+they store into a new folder below the session's work folder
+(:func:`orderwell.session.work_root`).  They return the stored rows.
 
 Report jobs take their clock as an argument; the default is the fixed
 reporting time ``REPORT_AS_OF`` so that a rerun over the same tables gives the
@@ -30,13 +31,22 @@ UTC = dt.timezone.utc
 REPORT_AS_OF = dt.datetime(2026, 7, 2, 0, 0, tzinfo=UTC)
 FRESHNESS_AS_OF = dt.datetime(2026, 7, 2, 3, 0, tzinfo=UTC)
 BATCH_CUTOFF = dt.date(2026, 6, 1)
-DELTA_FROM = dt.datetime(2026, 7, 1, 0, 0, tzinfo=UTC)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def stored_path(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    """Where a job stores the table ``name``.
+
+    With a ``warehouse`` folder the table lives at ``warehouse/name`` and each
+    build replaces it.  Without one, each call stores into a new folder below
+    the work root, so DataFrames returned by earlier calls stay readable.
+    """
+    return f"{warehouse.rstrip('/')}/{name}" if warehouse else fresh_dir(spark, name)
+
+
 # ---------------------------------------------------------------- staging
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -98,25 +108,25 @@ def enrich_order_items(spark: SparkSession, root: str) -> DataFrame:
     return marts.order_items_enriched(_t(spark, root, "raw_lineitem"), _t(spark, root, "raw_orders"))
 
 
-def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
+def _stored_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     items = marts.order_items_enriched(_t(spark, root, "raw_lineitem"), _t(spark, root, "raw_orders"))
-    return write_table(items, fresh_dir(spark, "fct_order_items"))
+    return write_table(items, stored_path(spark, warehouse, "fct_order_items"))
 
 
-def build_order_items_fact(spark: SparkSession, root: str) -> DataFrame:
+def build_order_items_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Full build of the line fact, written as a stored table."""
-    return _stored_fact(spark, root)
+    return _stored_fact(spark, root, warehouse)
 
 
-def _stored_orders_fact(spark: SparkSession, root: str) -> DataFrame:
-    items = _stored_fact(spark, root)
+def _stored_orders_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    items = _stored_fact(spark, root, warehouse)
     orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
-    return write_table(marts.orders_fact(items, orders), fresh_dir(spark, "fct_orders"))
+    return write_table(marts.orders_fact(items, orders), stored_path(spark, warehouse, "fct_orders"))
 
 
-def build_orders_fact(spark: SparkSession, root: str) -> DataFrame:
+def build_orders_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Order fact (headers with line totals), written as a stored table."""
-    return _stored_orders_fact(spark, root)
+    return _stored_orders_fact(spark, root, warehouse)
 
 
 def _customer_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -128,22 +138,22 @@ def _customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
+def build_customer_dimension(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Customer dimension, written as a stored table."""
-    return write_table(_customer_dimension(spark, root), fresh_dir(spark, "dim_customers"))
+    return write_table(_customer_dimension(spark, root), stored_path(spark, warehouse, "dim_customers"))
 
 
-def build_parts_dimension(spark: SparkSession, root: str) -> DataFrame:
+def build_parts_dimension(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Part dimension, written as a stored table."""
     dim = marts.parts_dimension(_t(spark, root, "part_catalog"))
-    return write_table(dim, fresh_dir(spark, "dim_parts"))
+    return write_table(dim, stored_path(spark, warehouse, "dim_parts"))
 
 
-def build_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def build_monthly_revenue(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Monthly revenue by region and segment, built from the stored order fact and dimension."""
-    fct_orders = _stored_orders_fact(spark, root)
-    dim = write_table(_customer_dimension(spark, root), fresh_dir(spark, "dim_customers"))
-    return write_table(marts.monthly_revenue(fct_orders, dim), fresh_dir(spark, "agg_monthly_revenue"))
+    fct_orders = _stored_orders_fact(spark, root, warehouse)
+    dim = write_table(_customer_dimension(spark, root), stored_path(spark, warehouse, "dim_customers"))
+    return write_table(marts.monthly_revenue(fct_orders, dim), stored_path(spark, warehouse, "agg_monthly_revenue"))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -223,14 +233,14 @@ def check_source_freshness(spark: SparkSession, root: str,
     ))
 
 
-def _built_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _built_models(spark: SparkSession, root: str, warehouse: str | None = None) -> dict[str, DataFrame]:
     models = _staged(spark, root)
-    models["fct_order_items"] = _stored_fact(spark, root)
+    models["fct_order_items"] = _stored_fact(spark, root, warehouse)
     orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
     models["fct_orders"] = write_table(marts.orders_fact(models["fct_order_items"], orders),
-                                       fresh_dir(spark, "fct_orders"))
+                                       stored_path(spark, warehouse, "fct_orders"))
     models["dim_customers"] = write_table(_customer_dimension(spark, root),
-                                          fresh_dir(spark, "dim_customers"))
+                                          stored_path(spark, warehouse, "dim_customers"))
     return models
 
 
@@ -348,12 +358,12 @@ BOOTSTRAP_LOADED_AT = dt.datetime(2026, 6, 1, 2, 0, tzinfo=UTC)
 
 
 def bootstrap_history(spark: SparkSession, root: str, cutoff: dt.date = BATCH_CUTOFF,
-                      loaded_at: dt.datetime = BOOTSTRAP_LOADED_AT) -> DataFrame:
+                      loaded_at: dt.datetime = BOOTSTRAP_LOADED_AT, warehouse: str | None = None) -> DataFrame:
     """Load history orders before the cutoff, and their lines, under one load stamp."""
     orders, lines = loads.bootstrap_history(_extract(_t(spark, root, "raw_orders")),
                                             _extract(_t(spark, root, "raw_lineitem")), cutoff, loaded_at)
-    sinks.write_table(lines, fresh_dir(spark, "raw_lineitem"))
-    return sinks.write_table(orders, fresh_dir(spark, "raw_orders"))
+    sinks.write_table(lines, stored_path(spark, warehouse, "history/raw_lineitem"))
+    return sinks.write_table(orders, stored_path(spark, warehouse, "history/raw_orders"))
 
 
 def replace_reference_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -367,9 +377,9 @@ def replace_reference_tables(spark: SparkSession, root: str, target: str | None
 
 
 def update_rows_where(spark: SparkSession, root: str, customer_key: int = 1,
-                      segment: str = "AUTOMOBILE") -> DataFrame:
+                      segment: str = "AUTOMOBILE", warehouse: str | None = None) -> DataFrame:
     """Move one customer to another segment in the stored customer table."""
-    table = fresh_dir(spark, "customer")
+    table = stored_path(spark, warehouse, "customer")
     stored = sinks.replace_table(
         staging.current_customers(_t(spark, root, "customer_feed")).drop("_loaded_at"), table)
     updated = updates.update_where(stored, F.col("c_custkey") == customer_key, {"c_mktsegment": segment})
@@ -378,12 +388,13 @@ def update_rows_where(spark: SparkSession, root: str, customer_key: int = 1,
 
 # ---------------------------------------------------------------- whole builds
 
-def build_all_models(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
+def build_all_models(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
+                     warehouse: str | None = None) -> DataFrame:
     """Build and test every staging model, mart and the customer snapshot; report each node."""
     raw = {name: _t(spark, root, name) for name in
            ("raw_orders", "raw_lineitem", "customer_feed", "part_catalog", "supplier_list",
             "geo_nations", "geo_regions")}
-    return refresh.build_all_models(spark, raw, fresh_dir(spark, "models"), as_of)
+    return refresh.build_all_models(spark, raw, stored_path(spark, warehouse, "models"), as_of)
 
 
 # ---------------------------------------------------------------- further reports

@@ -54,3 +54,12 @@ def test_new_columns_are_appended_and_never_dropped(spark):
     out = upsert.merge_upsert(target, delta, "k")
     assert out.columns == ["k", "v", "only_target", "note"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", 5, None), (2, "b", None, "note")]
+
+
+def test_a_rebuild_replaces_the_stored_tables(spark, tiny, scratch):
+    first = jobs.build_monthly_revenue(spark, tiny, warehouse=scratch)
+    rows = sorted(tuple(r) for r in first.collect())
+    again = jobs.build_monthly_revenue(spark, tiny, warehouse=scratch)
+    assert sorted(tuple(r) for r in again.collect()) == rows
+    stored = spark.read.parquet(f"{scratch}/fct_order_items")
+    assert stored.count() == stored.select("order_item_key").distinct().count()
