@@ -17,6 +17,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwell.operators.joins import broadcast_if_small
+
+# Most current keys broadcast to pick the open versions a run compares.
+CURRENT_KEY_BROADCAST_LIMIT = 5_000_000
+
 VALIDITY = ["version_id", "valid_from", "valid_to"]
 
 
@@ -31,10 +36,11 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, key: str,
     """Next state of the history after one snapshot run at ``as_of``.
 
     ``history`` holds the ``current`` columns plus ``version_id, valid_from,
-    valid_to`` (None on the first run); ``current`` has one row per key.
-    Closed versions pass through untouched; only open versions are joined
-    with the current rows, one row per key on each side.  A rerun at the same
-    time changes nothing.
+    valid_to`` (None on the first run); ``current`` has one row per key and
+    may hold only the keys delivered since the last run, since absent keys
+    keep their open version.  Closed versions and open versions of absent
+    keys pass through untouched; only the open versions of current keys are
+    joined with the current rows.  A rerun at the same time changes nothing.
     """
     at = F.lit(as_of).cast("timestamp")
     cols = current.columns
@@ -45,9 +51,14 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, key: str,
 
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
+    # Only open versions of keys in ``current`` can change; the keys are broadcast when few,
+    # so the open versions are split without being shuffled.
+    cur_keys = broadcast_if_small(current.select(key).distinct(), CURRENT_KEY_BROADCAST_LIMIT)
+    untouched = open_rows.join(cur_keys, key, "left_anti")
+    touched = open_rows.join(cur_keys, key, "left_semi")
     cur = current.select(F.col(key), F.lit(True).alias("_present"),
                          *[F.col(c).alias(f"_cur_{c}") for c in check_cols])
-    compared = open_rows.join(cur, key, "full_outer")
+    compared = touched.join(cur, key, "full_outer")
     has_open = F.col("version_id").isNotNull()
     present = F.coalesce(F.col("_present"), F.lit(False))
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_cur_{c}")) for c in check_cols])
@@ -57,4 +68,4 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, key: str,
         F.when(changed, at).otherwise(F.col("valid_to")).alias("valid_to"))
     new_keys = compared.where(~has_open | changed).select(key)
     new_versions = opened.join(new_keys, key, "left_semi")
-    return closed.unionByName(kept).unionByName(new_versions)
+    return closed.unionByName(untouched).unionByName(kept).unionByName(new_versions)

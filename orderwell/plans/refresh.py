@@ -78,8 +78,11 @@ def model_graph(raw: dict[str, DataFrame], snapshot_path: str, as_of: dt.datetim
         Node("agg_monthly_revenue", "table", ["fct_orders", "dim_customers"],
              lambda m: marts.monthly_revenue(m["fct_orders"], m["dim_customers"])),
         Node("snap_customers", "snapshot", ["stg_customers"],
-             lambda m: snapshots.snapshot_customers(m["stg_customers"].sparkSession, m["stg_customers"],
-                                                    snapshot_path, as_of)),
+             lambda m: snapshots.snapshot_customers(
+                 m["stg_customers"].sparkSession,
+                 snapshots.customers_to_compare(m["stg_customers"].sparkSession, raw["customer_feed"],
+                                                snapshot_path, as_of),
+                 snapshot_path, as_of)),
     ]
 
 

@@ -35,6 +35,23 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     return None if stored is None else stored.drop(PART)
 
 
+def customers_to_compare(spark: SparkSession, customer_feed: DataFrame, path: str,
+                         as_of: dt.datetime) -> DataFrame:
+    """Staged current rows of the customers delivered up to ``as_of`` since the newest version.
+
+    Only a customer with a newer delivery can differ from its open version,
+    so a daily run compares that day's customers, not all of them.
+    """
+    from orderwell.plans.staging import stage_customers
+
+    feed = customer_feed.where(F.col("_loaded_at") <= F.lit(as_of).cast("timestamp"))
+    stored = read_stored(spark, path)
+    newest = None if stored is None else stored.agg(F.max("valid_from")).first()[0]
+    if newest is not None:
+        feed = feed.where(F.col("_loaded_at") > F.lit(newest))
+    return stage_customers(feed)
+
+
 def snapshot_customers(spark: SparkSession, staged_customers: DataFrame, path: str,
                        as_of: dt.datetime) -> DataFrame:
     """One snapshot run at ``as_of`` over the staged current customers; returns the stored history."""
