@@ -16,9 +16,17 @@ def _q(name: str) -> str:
 
 
 def row_digest_sql(columns: Sequence[str]) -> str:
-    """SQL for a 64-bit digest of whole rows: the values' hash and which of them are NULL."""
-    nulls = "concat(" + ", ".join(f"CASE WHEN {_q(c)} IS NULL THEN '1' ELSE '0' END" for c in columns) + ")"
-    return f"xxhash64({nulls}, " + ", ".join(_q(c) for c in columns) + ")"
+    """SQL for a 64-bit digest of whole rows: the values' hash and which of them are NULL.
+
+    NULL positions enter as bitmasks (one bigint per 62 columns), so two rows
+    that hold the same values in different columns never look alike.
+    """
+    masks = []
+    for start in range(0, len(columns), 62):
+        chunk = columns[start:start + 62]
+        masks.append("(" + " + ".join(f"CASE WHEN {_q(c)} IS NULL THEN {1 << i}L ELSE 0L END"
+                                      for i, c in enumerate(chunk)) + ")")
+    return "xxhash64(" + ", ".join(masks + [_q(c) for c in columns]) + ")"
 
 
 def _latest_parts(columns: Sequence[str], keys: Sequence[str], stamp: str, what: str,
