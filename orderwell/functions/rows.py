@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Sorts after every negated stamp, so a NULL stamp is never the smallest.
 LAST = 2**63 - 1
+# Column holding each row's digest while the current rows are picked.
+DIGEST = "_row_digest"
 
 
 def _q(name: str) -> str:
@@ -35,7 +37,7 @@ def _latest_parts(columns: Sequence[str], keys: Sequence[str], stamp: str, what:
     if stamp not in wanted:
         wanted.append(stamp)
     value_cols = [c for c in columns if c in wanted and c not in keys]
-    digest = row_digest_sql([c for c in columns if c not in keys])
+    digest = DIGEST
     micros = f"unix_micros({_q(stamp)})"
     row = "named_struct(" + ", ".join(f"'{c}', {_q(c)}" for c in value_cols) + ")"
     hi = f"max(named_struct('t', {micros}, 'd', {digest}, 'r', {row}))"
@@ -65,7 +67,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
     is never current while the key has a stamped row.
     """
     value_cols, hi, lo, check = _latest_parts(df.columns, keys, stamp, what, carry)
-    grouped = df.groupBy(*keys).agg(F.expr(hi).alias("_hi"), F.expr(lo).alias("_lo"))
+    digested = df.withColumn(DIGEST, F.expr(row_digest_sql([c for c in df.columns if c not in keys])))
+    grouped = digested.groupBy(*keys).agg(F.expr(hi).alias("_hi"), F.expr(lo).alias("_lo"))
     out = grouped.where(F.expr(check)).select(*keys, *[F.col(f"_hi.r.{c}").alias(c) for c in value_cols])
     return out.select(*[c for c in df.columns if c in keys or c in value_cols])
 
@@ -75,6 +78,8 @@ def latest_rows_sql(source: str, columns: Sequence[str], keys: Sequence[str], st
     """The same selection as :func:`latest_rows`, as Spark SQL over ``source`` with ``columns``."""
     value_cols, hi, lo, check = _latest_parts(columns, keys, stamp, what, carry)
     key_list = ", ".join(_q(k) for k in keys)
+    digested = (f"(SELECT *, {row_digest_sql([c for c in columns if c not in keys])} AS {DIGEST} "
+                f"FROM {source})")
     return (f"SELECT {key_list}, " + ", ".join(f"_hi.r.{_q(c)} AS {_q(c)}" for c in value_cols)
-            + f" FROM (SELECT {key_list}, {hi} AS _hi, {lo} AS _lo FROM {source} GROUP BY {key_list})"
+            + f" FROM (SELECT {key_list}, {hi} AS _hi, {lo} AS _lo FROM {digested} GROUP BY {key_list})"
             + f" WHERE {check}")
