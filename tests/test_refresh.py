@@ -20,3 +20,33 @@ def test_build_all_models_reports_every_node(spark, tiny, scratch):
             assert report[node].status == "skipped"
     positions = sorted(r.position for r in report.values())
     assert positions == list(range(len(report)))
+
+
+def test_daily_refresh_skips_what_a_failed_load_feeds(spark, tiny, scratch):
+    import datetime as dt
+    import gzip
+    import os
+
+    from orderwell.plans import refresh
+    from orderwell.sources.tables import read_table
+
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(f"{local}/landing/orders/day1", exist_ok=True)
+    os.makedirs(f"{local}/landing/lineitem/day1", exist_ok=True)
+    # Made-up landing files; the order file is malformed on purpose (a total of 'n/a').
+    with gzip.open(f"{local}/landing/orders/day1/a.csv.gz", "wt") as fh:
+        fh.write("h\n1,7,F,n/a,2026-06-30,1-URGENT,c,0,x\n")
+    with gzip.open(f"{local}/landing/lineitem/day1/a.csv.gz", "wt") as fh:
+        fh.write("h\n1,5,3,1,1.00,10.00,0.05,0.02,N,O,2026-07-01,2026-07-02,2026-07-03,NONE,AIR,x\n")
+    reference = {name: read_table(spark, tiny, name) for name in
+                 ("customer_feed", "part_catalog", "supplier_list", "geo_nations", "geo_regions")}
+    run_time = dt.datetime(2026, 7, 1, 2, 0, tzinfo=dt.timezone.utc)
+    report = {r.node: r for r in refresh.daily_refresh(
+        spark, f"{scratch}/landing", f"{scratch}/warehouse", reference, run_time).collect()}
+    assert report["load_orders"].status == "error"
+    assert report["load_lineitem"].status == "success"
+    assert report["freshness_lineitem"].status == "pass"
+    assert report["freshness_orders"].status == "error"
+    for node in ("stg_orders", "fct_order_items", "fct_orders", "dim_customers", "agg_monthly_revenue"):
+        assert report[node].status == "skipped"
+    assert report["stg_line_items"].status == "success" and report["dim_parts"].status == "success"
