@@ -5,13 +5,34 @@ Every job takes a session and the folder and returns a DataFrame over all of its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.llm import bpe, digest_index, mixing, near_dedup, quality
+from orderwell.llm import bpe, digest_index, licenses, metric_search, mixing, near_dedup, quality
 from orderwell.llm.tables import documents, held_out
 
 
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, where the first and last mention begin, and how sure it is."""
+    phrases = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return licenses.scan_licenses(documents(spark, folder)).withColumn("base", phrases).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda m: m["start"])).alias("first_word"),
+        F.array_max(F.transform("base", lambda m: m["start"])).alias("last_word"),
+        labels("base").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["coverage"])), F.lit(0.0)).alias("score"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return metric_search.search_top(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Rake the documents' token weights to tempered shares and draw a sample by them."""
     return mixing.mix_documents(documents(spark, folder))
