@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.llm import bpe, digest_index, licenses, metric_search, mixing, near_dedup, quality
+from orderwell.llm import bpe, digest_index, hidden_markov, licenses, metric_search, mixing, near_dedup, quality
 from orderwell.llm.tables import documents, held_out
 
 
@@ -51,6 +51,12 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the documents outside the held-out fold."""
+    held = held_out("doc_id", 7, 2)
+    return hidden_markov.score_documents(documents(spark, folder), ~held).withColumn("held_out", held)
+
+
 def find_exact_copies(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """Which document stays of each group of equal texts, by way of a digest index.
 
