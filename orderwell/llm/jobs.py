@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.llm import bpe, digest_index, hidden_markov, licenses, metric_search, mixing, near_dedup, quality
+from orderwell.llm import (
+    bpe, digest_index, hidden_markov, language_id, licenses, metric_search, mixing, near_dedup, quality, toxicity,
+)
 from orderwell.llm.tables import documents, held_out
 
 
@@ -27,6 +29,22 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["coverage"])), F.lit(0.0)).alias("score"))
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document's toxicity by a network trained on the labelled ones."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    return toxicity.score_toxicity(docs, toxicity.learn(docs, labels)).select(
+        "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each document's language from the labelled ones."""
+    docs, held = documents(spark, folder), held_out("doc_id", 5, 0)
+    return language_id.identify_languages(docs, language_id.learn(docs.where(~held))).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
