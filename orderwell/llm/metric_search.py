@@ -4,7 +4,8 @@ One more component gives all vectors of a tree the same length, so the highest i
 product with a query belongs to the nearest vector, and distances obey the triangle
 inequality.  A tree's nodes are pages of entries with covering radii and distances to
 their parent.  Best-first search opens the most promising node next; what the stored
-distances already rule out is never computed.
+distances already rule out is never computed.  Queries go through a tree together: a node
+is opened once, for those of them that it still promises something.
 
 The vectors are dealt to many small trees.  A task builds its tree once and lets the
 queries pass by, so memory holds one tree and one batch of queries.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from orderwell.llm.tables import staged
 
 #: Vectors of a tree, and entries of a node.
-TREE_VECTORS, PAGE = 1024, 32
+TREE_VECTORS, PAGE = 1024, 128
 #: Components become floor(STEPS * x).
 STEPS = 256
 
@@ -52,7 +53,7 @@ class MTree:
         if len(rows) <= PAGE:
             self.nodes.append((rows, from_parent(rows), np.zeros(len(rows)), None))
             return len(self.nodes) - 1
-        pivots = rows[np.linspace(0, len(rows) - 1, PAGE).astype(int)]
+        pivots = rows[np.linspace(0, len(rows) - 1, min(PAGE, -(-len(rows) // PAGE) + 1)).astype(int)]
         near = np.stack([self._distances(rows, self.points[p]) for p in pivots])
         group = near.argmin(axis=0)
         if np.bincount(group).max() == len(rows):  # copies of one vector
@@ -63,55 +64,75 @@ class MTree:
         self.nodes.append((pivots[used], from_parent(pivots[used]), radii, children))
         return len(self.nodes) - 1
 
-    def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """The k highest (score, -id) but for the query's own id; equal scores go to smaller ids."""
-        q = query.astype(np.float64)
-        point, square = np.append(q, 0.0), float(q @ q)
-        best: list[tuple[int, int]] = []
-        reach = np.inf
-        heap = [(0.0, self.root, None)]
-        while heap and heap[0][0] <= reach:
-            _, node, to_parent = heapq.heappop(heap)
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query row, id, score) of each query's k highest scores but for its own id.
+
+        Equal scores go to smaller ids.
+        """
+        q = queries.astype(np.float64)
+        points, squares = np.column_stack([q, np.zeros(len(q))]), (q ** 2).sum(axis=1)
+        best, reach = (np.zeros(0, int), np.zeros(0, int), np.zeros(0)), np.full(len(q), np.inf)
+        least = np.full(len(q), -np.inf)
+        heap = [(0.0, self.root, np.arange(len(q)), np.zeros(len(q)), None)]
+        while heap and heap[0][0] <= reach.max():
+            _, node, rows, bounds, to_parent = heapq.heappop(heap)
             entries, from_parent, radii, children = self.nodes[node]
+            promising = bounds <= reach[rows]
+            rows = rows[promising]
+            open_ = np.full(len(entries), len(rows) > 0)
             if to_parent is not None:
-                open_ = np.abs(to_parent - from_parent) - radii <= reach
-                entries, radii = entries[open_], radii[open_]
-                children = children if children is None else children[open_]
+                apart = np.abs(to_parent[promising][:, None] - from_parent) - radii
+                open_ = (apart <= reach[rows][:, None]).any(axis=0)
+            if not open_.any():
+                continue
+            entries, radii = entries[open_], radii[open_]
             if children is None:
-                scores = self.vectors[entries] @ q
-                for score, i in zip(scores.tolist(), self.ids[entries].tolist()):
-                    if i != own and (len(best) < k or (score, -i) > best[0]):
-                        (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (int(score), -i))
-                if len(best) == k:
-                    reach = np.sqrt(max(0.0, square + self.longest - 2 * best[0][0]) + self.slack + 1e-9 * square) + 1e-9
+                scores = q[rows] @ self.vectors[entries].T
+                scores[own[rows][:, None] == self.ids[entries]] = -np.inf
+                if scores.shape[1] >= k:
+                    least[rows] = np.maximum(least[rows], -np.partition(-scores, k - 1, axis=1)[:, k - 1])
+                r, c = np.nonzero((scores >= least[rows][:, None]) & (scores > -np.inf))
+                best = self._highest(*(np.concatenate(x) for x in zip(best, (rows[r], self.ids[entries[c]], scores[r, c]))), k)
+                last = np.flatnonzero(np.diff(np.append(best[0], -1)))
+                full = last[np.bincount(best[0], minlength=len(q))[best[0][last]] == k]
+                least[best[0][full]] = best[2][full]
+                reach = np.sqrt(np.maximum(0, squares + self.longest - 2 * least) + self.slack + 1e-9 * squares) + 1e-9
             else:
-                distances = self._distances(entries, point)
-                for d, r, child in zip(distances.tolist(), radii.tolist(), children.tolist()):
-                    if d - r <= reach:
-                        heapq.heappush(heap, (max(0.0, d - r), child, d))
-        return sorted(best, reverse=True)
+                distances = np.sqrt(np.maximum(0, squares[rows][:, None] + self.longest - 2 * points[rows] @ self.points[entries].T))
+                bounds = np.maximum(0, distances - radii - np.sqrt(self.slack))
+                for d, bound, child in zip(distances.T, bounds.T, children[open_].tolist()):
+                    heapq.heappush(heap, (float(bound.min()), child, rows, bound, d))
+        return best
+
+    @staticmethod
+    def _highest(row: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.lexsort((ids, -score, row))
+        row, ids, score = row[order], ids[order], score[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        return row[place < k], ids[place < k], score[place < k]
 
 
 def _search_trees(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by tree, a tree's own vectors before its queries."""
-        at, rows, tree = None, [], None
+        at, members, tree = None, [], None
         for batch in batches:
-            trees, ids = batch.column("tree").to_numpy(), batch.column("vec_id").to_numpy()
-            queries = batch.column("query").to_numpy(zero_copy_only=False)
-            lists = batch.column("vector")
-            found: list[tuple[int, int, int]] = []
-            for i in range(len(ids)):
-                vector = lists[i].values.to_numpy()
-                if trees[i] != at:
-                    at, rows, tree = trees[i], [], None
-                if not queries[i]:
-                    rows.append((ids[i], vector))
-                elif rows:
-                    tree = tree or MTree(np.array([r[0] for r in rows]), np.stack([r[1] for r in rows]))
-                    found += [(int(ids[i]), -other, score) for score, other in tree.search(vector, int(ids[i]), k)]
-            columns = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+            key = batch.column("tree").to_numpy() * 2 + batch.column("query").to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1), len(key)] if len(key) else []
+            for a, b in zip(cuts, cuts[1:]):
+                run = batch.slice(a, b - a)
+                ids = run.column("vec_id").to_numpy()
+                vectors = run.column("vector").flatten().to_numpy().reshape(len(ids), -1)
+                if run.column("tree")[0].as_py() != at:
+                    at, members, tree = run.column("tree")[0].as_py(), [], None
+                if not run.column("query")[0].as_py():
+                    members.append((ids, vectors))
+                elif members:
+                    tree = tree or MTree(*(np.concatenate(x) for x in zip(*members)))
+                    row, other, score = tree.search(vectors, ids, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[row], pa.int64()), pa.array(other, pa.int64()), pa.array(score.astype(np.int64))],
+                        ["query_id", "vec_id", "score"])
     return search
 
 
