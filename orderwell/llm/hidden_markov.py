@@ -32,7 +32,7 @@ OWN_SYMBOLS, CLASSES = 2000, 256
 COMMON_SHARE = 1e-6
 PASSES = 4
 #: Many texts step through the recursion together.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 3_000_000
 #: Distinct words that a task counts before it hands them on.
 HELD_WORDS = 1_000_000
 

@@ -24,7 +24,7 @@ LETTER_OR_DIGIT = np.zeros(256, bool)
 LETTER_OR_DIGIT[48:58] = LETTER_OR_DIGIT[97:123] = LETTER_OR_DIGIT[128:] = True
 
 #: A slice of a batch holds about so many bytes, and one text at least.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = np.uint64(0x100000001B3)
 _INVERSE = np.uint64(pow(0x100000001B3, -1, 1 << 64))
