@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     one reads it.  Joins read tables on both sides, so adaptive execution can split a node
     with very many links.
     """
-    ends = staged(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    both_ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    ends = staged(links.select(both_ways.alias("link")).select("link.*").distinct(), "links")
     labels = staged(ends.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")), "labels")
     while True:
         near = ends.join(labels.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(
