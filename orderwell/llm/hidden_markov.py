@@ -266,7 +266,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 cuts = np.searchsorted(owner[new], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(text.length), pa.array(np.bincount(doc[known], minlength=n)),
-                     pa.array(sums[0]), pa.array(likelihood - norm + sums[1]),
+                     pa.array(sums[0], pa.float64()), pa.array(likelihood - norm + sums[1], pa.float64()),
                      pa.ListArray.from_arrays(cuts, pa.array(word[new])), pa.ListArray.from_arrays(cuts, pa.array(times.astype(np.int32)))],
                     ["doc_id", "n_tokens", "known", "base", "model", "words", "times"])
 

@@ -124,13 +124,13 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
     """
     counted = staged(docs.select("doc_id", *cell_columns()), "counted")
     mix = plan_mix(counted, targets, keep).drop("weight")
+    probability = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     return counted.join(mix, [*MARGINS], "left").select(
-        "doc_id", *MARGINS, "n_tokens", F.coalesce("probability", F.lit(0.0)).alias("probability"),
-        (F.col("draw") < F.coalesce("probability", F.lit(0.0))).alias("sampled"))
+        "doc_id", *MARGINS, "n_tokens", probability.alias("probability"), (F.col("draw") < probability).alias("sampled"))
 
 
 def sample_mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> DataFrame:
-    """The sampled rows of ``docs``, whole and as they were."""
+    """The sampled rows of ``docs``, whole and as they were; those without words aren't sampled."""
     rows = docs.select(F.struct("*").alias("_row"), *cell_columns())
     mix = plan_mix(rows.drop("_row", "draw"), targets, keep)
-    return rows.join(mix, [*MARGINS]).where("draw < probability").select("_row.*")
+    return rows.join(mix, [*MARGINS]).where("draw < probability and n_tokens > 0").select("_row.*")
