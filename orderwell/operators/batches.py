@@ -7,12 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.operators.joins import broadcast_if_small
 
 HISTORY, NEXT = "history", "next"
-# Most distinct order keys of a batch that are broadcast to pick its lines.
-BATCH_KEY_BROADCAST_LIMIT = 2_000_000
-
 
 def split_orders(orders: DataFrame, cutoff: dt.date, date_column: str = "o_orderdate") -> DataFrame:
     """Tag each order row with its batch: 'history' before ``cutoff``, 'next' from it.
@@ -25,15 +21,11 @@ def split_orders(orders: DataFrame, cutoff: dt.date, date_column: str = "o_order
 
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame, order_key: str = "o_orderkey",
-                     line_key: str = "l_orderkey", check_size: bool = True) -> DataFrame:
+                     line_key: str = "l_orderkey") -> DataFrame:
     """Lines whose order key belongs to ``orders``, each line once however often its order repeats.
 
-    This is a semi join on the distinct order keys.  With ``check_size`` the
-    keys are counted and broadcast when few enough; without it (for an
-    ``orders`` frame read from a small stored table) Spark's planner decides
-    from the stored size.
+    This is a semi join on the distinct order keys; the planner decides from
+    their size whether to broadcast them.
     """
     keys = orders.select(F.col(order_key).alias("_batch_key")).where(F.col("_batch_key").isNotNull()).distinct()
-    if check_size:
-        keys = broadcast_if_small(keys, BATCH_KEY_BROADCAST_LIMIT)
     return lines.join(keys, lines[line_key] == keys["_batch_key"], "left_semi")

@@ -13,10 +13,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.operators.joins import broadcast_if_small
-
-# Largest number of offending foreign keys sent to every task to pick out the child rows.
-BAD_KEY_BROADCAST_LIMIT = 1_000_000
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -44,13 +40,11 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
     The offending keys are found first, from distinct child keys (combined
     map-side, so a key held by many child rows costs one row per task); the
-    child rows are then picked by a semi join, broadcast when the offending
-    keys are few.
+    child rows are then picked by a semi join.
     """
     child_keys = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_k")).distinct()
     parent_keys = parent.select(F.col(field).alias("_k"))
     bad = child_keys.join(parent_keys, "_k", "left_anti")
-    bad = broadcast_if_small(bad, BAD_KEY_BROADCAST_LIMIT)
     return child.join(bad, child[column] == bad["_k"], "left_semi")
 
 

@@ -17,10 +17,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.operators.joins import broadcast_if_small
-
-# Most current keys broadcast to pick the open versions a run compares.
-CURRENT_KEY_BROADCAST_LIMIT = 5_000_000
 
 VALIDITY = ["version_id", "valid_from", "valid_to"]
 
@@ -51,9 +47,8 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, key: str,
 
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
-    # Only open versions of keys in ``current`` can change; the keys are broadcast when few,
-    # so the open versions are split without being shuffled.
-    cur_keys = broadcast_if_small(current.select(key).distinct(), CURRENT_KEY_BROADCAST_LIMIT)
+    # Only open versions of keys in ``current`` can change.
+    cur_keys = current.select(key).distinct()
     untouched = open_rows.join(cur_keys, key, "left_anti")
     touched = open_rows.join(cur_keys, key, "left_semi")
     cur = current.select(F.col(key), F.lit(True).alias("_present"),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions import late_delivery, latest_rows, line_amounts
-from orderwell.operators.joins import broadcast_if_small
 from orderwell.plans.staging import (
     LINE_RENAMES, current_customers, rename_customers, stage_line_items, stage_nations,
     stage_orders, stage_parts, stage_regions,
@@ -124,8 +123,8 @@ def customer_dimension(customers: DataFrame, nations: DataFrame, regions: DataFr
     without orders has count 0 and NULL dates; a missing nation or region
     gives NULL names and never drops the customer.
     """
-    geo = broadcast_if_small(nations).join(
-        broadcast_if_small(regions), "region_key", "left",
+    geo = nations.join(
+        regions, "region_key", "left",
     ).select("nation_key", "nation_name", "region_name")
     history = (
         orders.where(F.col("customer_key").isNotNull())
@@ -136,7 +135,7 @@ def customer_dimension(customers: DataFrame, nations: DataFrame, regions: DataFr
             F.count(F.lit(1)).alias("lifetime_orders"),
         )
     )
-    with_geo = customers.join(broadcast_if_small(geo), "nation_key", "left")
+    with_geo = customers.join(geo, "nation_key", "left")
     return with_geo.join(history, "customer_key", "left").select(
         "customer_key", "customer_name", "market_segment", "account_balance", "nation_name",
         "region_name", "first_order_date", "most_recent_order_date",

@@ -80,8 +80,7 @@ def model_graph(raw: dict[str, DataFrame], snapshot_path: str, as_of: dt.datetim
         Node("snap_customers", "snapshot", ["stg_customers"],
              lambda m: snapshots.snapshot_customers(
                  m["stg_customers"].sparkSession,
-                 snapshots.customers_to_compare(m["stg_customers"].sparkSession, raw["customer_feed"],
-                                                snapshot_path, as_of),
+                 snapshots.customers_to_compare(raw["customer_feed"], as_of),
                  snapshot_path, as_of)),
     ]
 
@@ -120,7 +119,7 @@ def build_and_test(spark: SparkSession, graph: list[Node], target_root: str,
                 rows = df.count()
             except Exception as err:
                 run.add(node.name, node.kind, "error", seconds=time.time() - started,
-                        message=str(err).splitlines()[0][:500])
+                        message=str(err))
                 run.blocked |= {node.name} | _downstream(graph, node.name)
             else:
                 built[node.name] = df
@@ -190,7 +189,7 @@ def daily_refresh(spark: SparkSession, landing_root: str, warehouse_root: str,
             run.add(f"load_{table}", "load", "success", seconds=time.time() - started)
         except LoadFailed as err:
             run.add(f"load_{table}", "load", "error", seconds=time.time() - started,
-                    message=str(err).splitlines()[0][:500])
+                    message=str(err))
             for first in graph_sources[name]:
                 run.blocked |= {first} | _downstream(probe, first)
         columns = [*fields.fieldNames(), "_loaded_at"]

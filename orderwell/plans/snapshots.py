@@ -35,25 +35,15 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     return None if stored is None else stored.drop(PART)
 
 
-def customers_to_compare(spark: SparkSession, customer_feed: DataFrame, path: str,
-                         as_of: dt.datetime, previous_run: dt.datetime | None = None) -> DataFrame:
-    """Staged current rows of the customers delivered up to ``as_of`` since the last run.
-
-    Only a customer with a newer delivery can differ from its open version,
-    so a daily run compares that day's customers, not all of them.  The last
-    run is ``previous_run`` when the caller knows it, else the newest version
-    start in the stored history (which is never later than the last run).
+def customers_to_compare(customer_feed: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Staged current rows of all customers delivered up to ``as_of``.
+
+    A delivery can arrive after a later run than its stamp says, so stamps
+    don't tell which customers are new to the history: all are compared.
     """
     from orderwell.plans.staging import stage_customers
 
     feed = customer_feed.where(F.col("_loaded_at") <= F.lit(as_of).cast("timestamp"))
-    if previous_run is not None:
-        newest = previous_run
-    else:
-        stored = read_stored(spark, path)
-        newest = None if stored is None else stored.agg(F.max("valid_from")).first()[0]
-    if newest is not None:
-        feed = feed.where(F.col("_loaded_at") > F.lit(newest))
     return stage_customers(feed)
 
 

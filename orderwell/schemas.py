@@ -63,7 +63,8 @@ CUSTOMER_FIELDS = T.StructType([
 RUN_NODE = T.StructType([
     T.StructField("unique_id", T.StringType()),
     T.StructField("status", T.StringType()),
-    T.StructField("execution_time", T.DoubleType()),
+    # Read as text, so that an odd value costs only itself and not the document.
+    T.StructField("execution_time", T.StringType()),
     T.StructField("message", T.StringType()),
 ])
 

@@ -28,7 +28,9 @@ class LoadFailed(RuntimeError):
 def landed_rows(spark: SparkSession, source_dir: str, schema: T.StructType,
                 loaded_at: dt.datetime, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stream of landed rows, stamped with the run's time and their file's path."""
-    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST")
+    # By default a file stream passes over files a week older than the newest; copies keep their old times.
+    reader = (spark.readStream.schema(schema).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(source_dir).select(
