@@ -9,12 +9,12 @@ Pairs that pass form loose clusters, and within those the full sets decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -201,18 +201,45 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _links(found)
 
 
-def _in_units(members: DataFrame, group: str, size: str, block: int) -> DataFrame:
-    """Give each member the units it is compared in: one for each pair of its group's blocks."""
-    blocks = F.ceil(F.col(size) / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks)
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return members.withColumn("_own", own).withColumn("_blocks", blocks).select("*", other.alias("_other")).withColumn(
-        "unit", F.xxhash64(group, "_blocks", F.least("_own", "_other"), F.greatest("_own", "_other"))).drop(
-        "_own", "_other", "_blocks", size, group)
+def _link_within(members: DataFrame, block: int, attach: Callable[[DataFrame], DataFrame], compare) -> DataFrame:
+    """(a, b): links that connect all ``members`` (group, id) whom ``compare`` finds alike within a group.
 
+    A group is dealt into blocks, and its smallest id, the hub, joins every block.  Members
+    that a block connects with the hub are connected with each other, so they aren't
+    compared across blocks.  Any others are then compared with the whole group, block by
+    block.  ``attach`` adds to (id, unit) what ``compare`` reads.
+    """
 
-def _compared(units: DataFrame, compare) -> DataFrame:
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
+    def compared(units: DataFrame) -> DataFrame:
+        return attach(units).repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
+
+    def dealt(size: str) -> Column:
+        return F.ceil(F.expr(size) / block).cast("int")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    groups = staged(members.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("hub")).where("size > 1"), "groups")
+    sized = members.join(groups, "group").withColumn("blocks", dealt("size"))
+    places = F.when(F.expr("id = hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own("blocks")))
+    links = staged(compared(sized.select("id", "group", F.explode(places).alias("place")).select(
+        "id", F.xxhash64("group", "place").alias("unit"))), "links")
+
+    apart = staged(sized.where("blocks > 1 and id != hub").join(
+        links.toDF("id", "hub"), ["id", "hub"], "left_anti").select("group", "id", F.lit(True).alias("apart")), "apart")
+    if apart.isEmpty():
+        return links
+    counts = apart.groupBy("group").agg(F.count("*").alias("n_apart"))
+    again = sized.join(counts, "group").join(apart, ["group", "id"], "left").withColumn(
+        "apart_blocks", dealt("n_apart")).withColumn("hub_blocks", dealt("size - n_apart"))
+    among_apart = F.transform(F.sequence(F.lit(0), F.col("apart_blocks") - 1), lambda k: F.xxhash64(
+        "group", F.lit("apart"), F.least(own("apart_blocks"), k), F.greatest(own("apart_blocks"), k)))
+    with_others = F.transform(F.sequence(F.lit(0), F.col("hub_blocks") - 1), lambda k: F.xxhash64(
+        "group", F.lit("others"), own("apart_blocks"), k))
+    from_others = F.transform(F.sequence(F.lit(0), F.col("apart_blocks") - 1), lambda k: F.xxhash64(
+        "group", F.lit("others"), k, own("hub_blocks")))
+    units = F.when(F.col("apart"), F.concat(among_apart, with_others)).otherwise(from_others)
+    return links.unionByName(compared(again.select("id", F.explode(units).alias("unit"))))
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -231,15 +258,16 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = linked.join(nodes.select(F.col("id").alias("doc_id"), F.col("digest").alias("_digest")), "doc_id").where(
         "digest = _digest").select(F.col("doc_id").alias("id"), "bands", "sketch").dropDuplicates(["id"])
     signatures = staged(signatures, "signatures")
-    in_buckets = signatures.select("id", F.explode("bands").alias("bucket"))
-    shared = staged(in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
-    units = _in_units(in_buckets.join(shared, "bucket"), "bucket", "size", SKETCH_BLOCK)
-    loose = connected_components(_compared(units.join(signatures.select("id", "sketch"), "id"), _compare_sketches))
-
-    sizes = staged(loose.groupBy("component").agg(F.count("*").alias("size")), "clusters")
-    units = staged(_in_units(loose.join(sizes, "component"), "component", "size", SET_BLOCK), "units")
-    texts, _ = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), units, "id")
-    links = _compared(units.join(texts, "id"), _compare_sets)
+    in_buckets = signatures.select(F.explode("bands").alias("group"), "id")
+    loose = connected_components(_link_within(
+        in_buckets, SKETCH_BLOCK, lambda units: units.join(signatures.select("id", "sketch"), "id"), _compare_sketches))
+
+    def with_text(units: DataFrame) -> DataFrame:
+        units = staged(units, "units")
+        texts, _ = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), units, "id")
+        return units.join(texts, "id")
+
+    links = _link_within(loose.select(F.col("component").alias("group"), "id"), SET_BLOCK, with_text, _compare_sets)
     components = connected_components(links).withColumnRenamed("component", "component_id")
 
     of_digest = staged(nodes.join(components, "id", "left").select(

@@ -49,6 +49,25 @@ def test_near_duplicates_follow_links_and_leave_empty_texts_alone(docs, none):
     assert near_dedup.link_near_duplicates(none).count() == 0
 
 
+def test_large_groups_of_near_copies_equal_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SKETCH_BLOCK", 8)
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", 4)
+    random = np.random.default_rng(5)
+    # Texts drift away from the first one, so many are linked only by way of others.
+    texts, words = [], [f"w{k}" for k in range(80)]
+    for k in range(90):
+        words = list(words)
+        words[random.integers(80)] = f"new{k}"
+        texts.append(" ".join(words))
+    order = random.permutation(90)
+    sets = {int(i): {tuple(t.split()[j:j + 4]) for j in range(77)} for i, t in zip(order, texts)}
+    label = {i: i for i in sets}
+    for _ in sets:
+        label = {i: min(label[j] for j in sets if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])) for i in sets}
+    docs = spark.createDataFrame([(int(i), t) for i, t in zip(order, texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.link_near_duplicates(docs).collect()} == label
+
+
 def test_the_digest_index_keeps_the_largest_id_and_remembers_batches(spark, docs, none):
     index = digest_index.create_index(spark, buckets=4)
     found = {r.doc_id: r for r in digest_index.find_exact_copies(docs, index).collect()}
