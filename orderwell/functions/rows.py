@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sorts after every negated stamp, so a NULL stamp is never the smallest.
@@ -49,7 +49,8 @@ def _latest_parts(columns: Sequence[str], keys: Sequence[str], stamp: str, what:
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
-                what: str = "row", carry: Sequence[str] | None = None) -> DataFrame:
+                what: str = "row", carry: Sequence[str] | None = None,
+                also: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``stamp``.
 
     Exact repeats at that stamp count once; two different rows at that stamp
@@ -57,7 +58,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
 
     ``carry`` names the columns to return (all by default); the others only
     take part in telling rows apart, so long text that the caller drops is
-    never shuffled.
+    never shuffled.  ``also`` names further aggregates over all rows of a key, computed
+    in the same pass.
 
     This is one grouped aggregate, so Spark combines rows map-side before the
     shuffle.  Per key it keeps the whole row with the greatest (stamp, digest)
@@ -68,9 +70,10 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
     """
     value_cols, hi, lo, check = _latest_parts(df.columns, keys, stamp, what, carry)
     digested = df.withColumn(DIGEST, F.expr(row_digest_sql([c for c in df.columns if c not in keys])))
-    grouped = digested.groupBy(*keys).agg(F.expr(hi).alias("_hi"), F.expr(lo).alias("_lo"))
-    out = grouped.where(F.expr(check)).select(*keys, *[F.col(f"_hi.r.{c}").alias(c) for c in value_cols])
-    return out.select(*[c for c in df.columns if c in keys or c in value_cols])
+    grouped = digested.groupBy(*keys).agg(F.expr(hi).alias("_hi"), F.expr(lo).alias("_lo"),
+                                          *[c.alias(name) for name, c in (also or {}).items()])
+    out = grouped.where(F.expr(check)).select(*keys, *[F.col(f"_hi.r.{c}").alias(c) for c in value_cols], *(also or {}))
+    return out.select(*[c for c in df.columns if c in keys or c in value_cols], *(also or {}))
 
 
 def latest_rows_sql(source: str, columns: Sequence[str], keys: Sequence[str], stamp: str = "_loaded_at",

@@ -9,6 +9,8 @@ with a large share of all orders never lands whole in one join task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,17 +55,18 @@ def current_line_rows(raw_lineitem: DataFrame) -> DataFrame:
     return stage_line_items(latest)
 
 
-def enrich_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def enrich_lines(lines: DataFrame, orders: DataFrame, order_extra: Sequence[str] = ()) -> DataFrame:
     """Join staged lines to staged orders (inner) and add amounts and the late flag.
 
     ``lines`` holds staged line rows, ``orders`` one staged row per order key.
     Lines without an order are dropped; ``_loaded_at`` is the line's.  Columns
-    the staged lines carry beyond the standard ones follow, in their order.
+    the staged lines carry beyond the standard ones follow, in their order, and then
+    the ``order_extra`` columns of the orders.
     """
     standard = set(stage_line_items_columns())
     extra = [c for c in lines.columns if c not in standard]
     o = orders.select(
-        F.col("order_key").alias("_order_key"), "customer_key", "order_date", "order_status",
+        F.col("order_key").alias("_order_key"), "customer_key", "order_date", "order_status", *order_extra,
     )
     joined = lines.join(o, lines["order_key"] == o["_order_key"], "inner")
     amounts = line_amounts(F.col("extended_price"), F.col("discount_rate"), F.col("tax_rate"))
@@ -76,6 +79,7 @@ def enrich_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
         late_delivery(F.col("receipt_date"), F.col("commit_date")).alias("is_late_delivery"),
         "_loaded_at",
         *extra,
+        *order_extra,
     )
 
 
