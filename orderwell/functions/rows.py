@@ -69,11 +69,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str = "_loaded_at",
     is never current while the key has a stamped row.
     """
     value_cols, hi, lo, check = _latest_parts(df.columns, keys, stamp, what, carry)
-    digested = df.withColumn(DIGEST, F.expr(row_digest_sql([c for c in df.columns if c not in keys])))
+    digested = df.selectExpr("*", f"{row_digest_sql([c for c in df.columns if c not in keys])} AS {DIGEST}")
     grouped = digested.groupBy(*keys).agg(F.expr(hi).alias("_hi"), F.expr(lo).alias("_lo"),
                                           *[c.alias(name) for name, c in (also or {}).items()])
-    out = grouped.where(F.expr(check)).select(*keys, *[F.col(f"_hi.r.{c}").alias(c) for c in value_cols], *(also or {}))
-    return out.select(*[c for c in df.columns if c in keys or c in value_cols], *(also or {}))
+    out = [_q(c) if c in keys else f"_hi.r.{_q(c)} AS {_q(c)}" for c in df.columns if c in keys or c in value_cols]
+    return grouped.where(check).selectExpr(*out, *map(_q, also or {}))
 
 
 def latest_rows_sql(source: str, columns: Sequence[str], keys: Sequence[str], stamp: str = "_loaded_at",

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Checkpoint files are removed once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Plans of many columns are built much faster without recording where each was written.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
