@@ -44,15 +44,16 @@ def current_order_rows(raw_orders: DataFrame) -> DataFrame:
     return stage_orders(latest_rows(raw_orders, ["o_orderkey"], what="order row", carry=ORDER_CARRY))
 
 
-def current_line_rows(raw_lineitem: DataFrame) -> DataFrame:
-    """Staged current row of every line key.
+def current_line_rows(raw_lineitem: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Staged current row of every line key; ``extra`` maps further raw columns to names to carry.
 
     The grouped aggregate combines repeated rows inside each task before the
     shuffle, so even a very large group of exact copies reaches one task as
     a handful of rows.
     """
-    latest = latest_rows(raw_lineitem, ["l_orderkey", "l_linenumber"], what="line row", carry=LINE_CARRY)
-    return stage_line_items(latest)
+    latest = latest_rows(raw_lineitem, ["l_orderkey", "l_linenumber"], what="line row",
+                         carry=[*LINE_CARRY, *(extra or {})])
+    return stage_line_items(latest, extra)
 
 
 def enrich_lines(lines: DataFrame, orders: DataFrame, order_extra: Sequence[str] = ()) -> DataFrame:
