@@ -1,9 +1,8 @@
 """Document likelihood under a hidden Markov model of words.
 
 A hidden state emits a symbol for each word: one of its own for a common word, else a
-class by the word's ending.  Baum-Welch learns the states: every task sums its expected
-counts, Spark adds them up, and each pass takes the next share of the training documents,
-so that all of them are counted once.  Within its class a rarer word has the probability
+class by the word's ending.  Baum-Welch learns the states: in each pass over all training
+documents every task sums its expected counts, and Spark adds them up.  Within its class a rarer word has the probability
 its count in the whole training text gives it.  A scaled forward recursion over all words
 of a document yields its exact likelihood.
 
@@ -200,16 +199,13 @@ def _first_model(counts: DataFrame) -> WordModel:
 
 
 def train(docs: DataFrame, counts: DataFrame) -> WordModel:
-    """Learn the states from every document of ``docs``, each in one of the passes.
+    """Learn the states from ``docs``; every pass reads all of them.
 
-    ``counts`` are the same documents' word counts.  With repeated or missing ids a document
-    still belongs to exactly one pass.
+    ``counts`` are the same documents' word counts.
     """
     model = _first_model(counts)
     context = docs.sparkSession.sparkContext
-    turn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(PASSES))
-    gathered = np.zeros(STATES + STATES * STATES + model.n_symbols * STATES)
-    for k in range(PASSES):
+    for _ in range(PASSES):
         sent = context.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
@@ -220,11 +216,10 @@ def train(docs: DataFrame, counts: DataFrame) -> WordModel:
             if isinstance(total, np.ndarray):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(total)], ["cell", "n"])
 
-        cells = docs.where(turn == k).select("text").mapInArrow(expect, "cell int, n double").groupBy("cell").agg(
+        cells = docs.mapInArrow(expect, "cell int, n double").groupBy("cell").agg(
             F.sum("n").alias("n")).toArrow()
-        # Earlier passes were counted by a poorer model and weigh less.
-        gathered *= 0.3
-        gathered[cells.column("cell").to_numpy()] += cells.column("n").to_numpy()
+        gathered = np.zeros(STATES + STATES * STATES + model.n_symbols * STATES)
+        gathered[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
         model.update(gathered)
         sent.unpersist()
     return model
@@ -240,8 +235,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     log10 probability under single-word counts with one added, ``score`` the one under the
     hidden Markov model.
     """
-    learned = docs.where(training).select("doc_id", "text")
-    counts = staged(learned.select("text").mapInArrow(_count_words, "word long, class int, n long").groupBy("word", "class").agg(
+    learned = docs.where(training).select("text")
+    counts = staged(learned.mapInArrow(_count_words, "word long, class int, n long").groupBy("word", "class").agg(
         F.sum("n").alias("n")).where("n > 0"), "word-counts")
     model = train(learned, counts)
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -140,6 +140,16 @@ def test_base_likelihood_counts_words_and_ends(docs, rows, none):
     assert hidden_markov.score_documents(none, F.lit(True)).count() == 0
 
 
+def test_every_training_pass_counts_all_tokens(docs, monkeypatch):
+    passes, update = [], hidden_markov.WordModel.update
+    monkeypatch.setattr(hidden_markov.WordModel, "update", lambda model, counts: (passes.append(counts), update(model, counts))[1])
+    tokens = hidden_markov.score_documents(docs, F.lit(True)).first().train_tokens
+    states = hidden_markov.STATES
+    starts, emitted = ([c[a:b].sum() for c in passes[1:]] for a, b in ((0, states), (states + states * states, None)))
+    assert starts == pytest.approx([docs.count()] * hidden_markov.PASSES, rel=1e-4)
+    assert emitted == pytest.approx([tokens] * hidden_markov.PASSES, rel=1e-4)
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences of two invented languages.
     words = {"xx": ["kato", "miru", "tanaki", "sora"], "yy": ["brugh", "skelf", "dwimp", "ost"]}
