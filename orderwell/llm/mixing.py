@@ -2,8 +2,8 @@
 
 Documents are counted into cells of source, language and topic.  The cells' token weights
 are scaled to each margin's target shares in turn until all margins hold at once, which
-keeps the way the three go together in the corpus.  A cell's wanted weight over its actual
-one gives its documents' sampling probability.
+keeps the way the three go together in the corpus.  No cell gets more than the tokens it
+has.  A cell's wanted weight over its actual one gives its documents' sampling probability.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ MARGINS = ("source", "lang", "topic")
 
 #: Without given targets, a category's share of tokens is taken to this power.
 TEMPER = 0.7
-#: Share of all tokens that the sample should have.
+#: Share of all tokens that the sample should have; it has fewer where the targets can't hold otherwise.
 KEEP = 0.5
+#: Share of its tokens that the scarcest category gives at most, so that the margins can be met together.
+SCARCEST = 0.95
 
 #: Topics and what gives them away in a lower-cased text; the most frequent one wins.
 TOPICS = {
@@ -34,6 +36,8 @@ UNKNOWN = "unknown"
 
 #: Scaling passes in one plan, plans at most, and the relative error that is near enough.
 PASSES, PLANS, TOLERANCE = 4, 12, 1e-6
+#: After so many plans without success each further one makes the sample a tenth smaller.
+PATIENCE = 5
 
 
 def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
@@ -64,43 +68,44 @@ def tempered_targets(cells: DataFrame, margin: str, temper: float = TEMPER) -> D
     return sizes.select("category", (F.col("size") / F.sum("size").over(Window.partitionBy())).alias("target"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``weight``: token shares of the cells that meet the targets of all margins.
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP) -> DataFrame:
+    """Add ``weight``, the cells' token shares in a sample that meets the targets of all margins, and ``probability``.
 
     ``cells`` has one row per source, lang and topic with n_tokens above 0.  A category
-    without a target keeps nothing.
+    without a target keeps nothing.  The sample has the share ``keep`` of all tokens, or as
+    much as the targets allow.
     """
     for margin, target in targets.items():
-        cells = cells.join(target.select(F.col("category").alias(margin), F.col("target").alias(f"{margin}_target")), margin)
-    fitted = staged(cells.withColumn("weight", F.col("n_tokens").cast("double")), "cells")
-    for _ in range(PLANS):
+        cells = cells.join(target.where("target > 0").select(F.col("category").alias(margin), F.col("target").alias(f"{margin}_target")), margin)
+    everything, reach = Window.partitionBy(), []
+    for margin in targets:
+        own, target = Window.partitionBy(margin), F.col(f"{margin}_target")
+        # Targets of categories that no cell has go to the others.
+        cells = cells.withColumn("part", target / F.count("*").over(own)).withColumn(
+            f"{margin}_target", target / F.sum("part").over(everything))
+        reach.append(F.sum("n_tokens").over(own) / target)
+    tokens = F.sum("n_tokens").over(everything)
+    size = F.least(keep * tokens, SCARCEST * F.min("reach").over(everything))
+    fitted = staged(cells.withColumn("reach", F.array_min(F.array(*reach))).withColumn("weight", F.col("n_tokens") / tokens).withColumn(
+        "most", F.col("n_tokens") / size).drop("part", "reach"), "cells")
+    for plan in range(PLANS):
         for _ in range(PASSES):
-            fitted = fitted.withColumn("before", F.col("weight"))
+            fitted = fitted.withColumn("error", F.lit(0.0))
             for margin in targets:
-                scale = F.col(f"{margin}_target") / F.sum("weight").over(Window.partitionBy(margin))
-                fitted = fitted.withColumn("weight", F.col("weight") * scale)
+                own, target, full = Window.partitionBy(margin), F.col(f"{margin}_target"), F.col("weight") >= F.col("most")
+                fitted = fitted.withColumn("whole", F.sum(F.when(full, F.col("most")).otherwise(0.0)).over(own)).withColumn(
+                    "free", F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).over(own))
+                now = F.col("whole") + F.col("free")
+                # Cells that are taken whole can't give more, so the others make up for them.
+                scale = F.when((F.col("free") > 0) & (target > F.col("whole")), (target - F.col("whole")) / F.col("free")).otherwise(target / now)
+                fitted = fitted.withColumn("error", F.greatest("error", F.abs(now / target - 1))).withColumn("weight", F.col("weight") * scale)
         fitted = staged(fitted, "cells")
-        if fitted.where(F.abs(F.col("weight") - F.col("before")) > TOLERANCE * F.col("weight")).isEmpty():
+        if fitted.where(F.col("error") > TOLERANCE).isEmpty():
             break
-    return fitted.drop("before", *(f"{m}_target" for m in targets))
-
-
-def sampling_rates(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """Add ``probability``: min(1, rate * weight / n_tokens), with the rate that keeps ``keep`` of all tokens.
-
-    Cells that are wanted more than they have are taken whole, and the rest make up for them.
-    """
-    wish = F.col("weight") / F.col("n_tokens")
-    up_to = Window.orderBy(F.desc("wish"), *MARGINS).rowsBetween(Window.unboundedPreceding, -1)
-    whole, scaled = (F.coalesce(F.sum(c).over(up_to), F.lit(0.0)) for c in ("n_tokens", "weight"))
-    everything = Window.partitionBy()
-    rated = cells.withColumn("wish", wish).withColumn("whole", whole).withColumn("scaled", scaled).withColumn(
-        "rate", (keep * F.sum("n_tokens").over(everything) - F.col("whole")) / (F.sum("weight").over(everything) - F.col("scaled")))
-    # The first cell that isn't exhausted at its own rate sets the rate for all.
-    fits = F.when(F.col("rate") * F.col("wish") <= 1, F.struct(-F.col("wish"), "rate"))
-    return rated.withColumn("rate", F.coalesce(F.min(fits).over(everything)["rate"], F.lit(1e300))).withColumn(
-        "probability", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("rate") * F.col("wish")))).select(
-        *MARGINS, "weight", "probability")
+        if plan + 1 >= PATIENCE:
+            fitted = fitted.withColumn("most", F.col("most") / 0.9)
+    return fitted.withColumn("weight", F.least("weight", "most")).withColumn("probability", F.col("weight") / F.col("most")).drop(
+        "most", "error", "whole", "free", *(f"{m}_target" for m in targets))
 
 
 def plan_mix(counted: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> DataFrame:
@@ -113,7 +118,7 @@ def plan_mix(counted: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
     spark, given = counted.sparkSession, targets or {}
     frames = {m: spark.createDataFrame([*given[m].items()], "category string, target double")
               if m in given else tempered_targets(cells, m) for m in MARGINS}
-    return staged(sampling_rates(rake(cells, frames), keep), "mix")
+    return staged(rake(cells, frames, keep).select(*MARGINS, "weight", "probability"), "mix")
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> DataFrame:

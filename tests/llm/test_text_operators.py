@@ -96,6 +96,21 @@ def test_raked_weights_meet_their_targets(spark, docs, none):
     assert mixing.mix_documents(none).count() == mixing.sample_mix(none).count() == 0
 
 
+def test_expected_shares_of_the_sample_meet_their_targets(spark):
+    random = np.random.default_rng(4)
+    sizes = {"source": [60, 25, 10, 5], "lang": [80, 15, 5], "topic": [90, 8, 2]}
+    made = [(f"s{i}", f"l{j}", f"t{k}", int(a * b * c * random.uniform(0.3, 3)) + 1) for i, a in enumerate(sizes["source"])
+            for j, b in enumerate(sizes["lang"]) for k, c in enumerate(sizes["topic"])]
+    counted = spark.createDataFrame(made, "source string, lang string, topic string, n_tokens long")
+    rate = {(r.source, r.lang, r.topic): r.probability for r in mixing.plan_mix(counted).collect()}
+    assert all(0 < p <= 1 for p in rate.values()) and max(rate.values()) == 1
+    expected = sum(n * rate[tuple(cell)] for *cell, n in made)
+    for k, margin in enumerate(sizes):
+        have = {c: sum(r[3] for r in made if r[k] == c) ** mixing.TEMPER for c in {r[k] for r in made}}
+        got = {c: sum(r[3] * rate[r[:3]] for r in made if r[k] == c) / expected for c in have}
+        assert got == pytest.approx({c: h / sum(have.values()) for c, h in have.items()}, rel=1e-4)
+
+
 def test_pieces_join_to_the_encoding_of_the_whole(docs):
     definition = bpe.tokenizer_file()
     whole, cut = bpe.Encoder(definition, piece_chars=10**9), bpe.Encoder(definition, piece_chars=40)
