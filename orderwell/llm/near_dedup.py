@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
-A document is the set of its distinct four-word shingles.  Its MinHash samples serve
+A document is the set of its distinct shingles, runs of a few words.  Its MinHash samples serve
 twice: groups of four make the band keys that bring similar documents together, and all
 of them are folded into a parity bitmap, the odd sketch.  The population count of two
 sketches' XOR estimates how many samples differ, precisely so for high similarities.
@@ -22,6 +22,7 @@ from orderwell.llm.components import connected_components
 from orderwell.llm.tables import split_by_keys, staged, without_keys
 from orderwell.llm.words import NOT_SPACE, Words, find_words, mix, slices
 
+#: Words in a shingle, unless a caller asks for another length.
 SHINGLE_WORDS = 4
 #: Links need 100 * intersection >= SIMILAR_PERCENT * union.
 SIMILAR_PERCENT = 80
@@ -48,28 +49,28 @@ def most_differing_bits() -> int:
     return int(SKETCH_BITS / 2 * (1 - exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))) + 1
 
 
-def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's shingles in order, and where each text's begin.
+def shingles(words: Words, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's shingles of ``length`` words in order, and where each text's begin.
 
     A text of fewer words has one shingle, the whole sequence; one without words has none.
     """
     h, n = words.hashes(), np.diff(words.first)
-    full = n >= SHINGLE_WORDS
-    offsets = np.concatenate([[0], np.cumsum(np.where(full, n - SHINGLE_WORDS + 1, n > 0))])
+    full = n >= length
+    offsets = np.concatenate([[0], np.cumsum(np.where(full, n - length + 1, n > 0))])
     out, alone = np.empty(offsets[-1], np.uint64), np.zeros(offsets[-1], bool)
     short = np.flatnonzero((n > 0) & ~full)
     alone[offsets[short]] = True
     value = np.zeros(len(short), np.uint64)
-    for k in range(SHINGLE_WORDS - 1):
+    for k in range(length - 1):
         more = n[short] > k
         value[more] = value[more] * _ROLL + h[words.first[short[more]] + k]
     out[alone] = mix(value)
-    if len(h) >= SHINGLE_WORDS:
-        last = len(h) - SHINGLE_WORDS + 1
+    if len(h) >= length:
+        last = len(h) - length + 1
         rolled = np.zeros(last, np.uint64)
-        for k in range(SHINGLE_WORDS):
+        for k in range(length):
             rolled = rolled * _ROLL + h[k:last + k]
-        out[~alone] = mix(rolled[words.doc[:last] == words.doc[SHINGLE_WORDS - 1:]])
+        out[~alone] = mix(rolled[words.doc[:last] == words.doc[length - 1:]])
     return out, offsets
 
 
@@ -88,10 +89,10 @@ def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return mix(keys).view(np.int64), np.packbits(parity.astype(np.uint8), axis=1)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            hashes, offsets = shingles(find_words(part.column("text"), NOT_SPACE))
+            hashes, offsets = shingles(find_words(part.column("text"), NOT_SPACE), length)
             sets = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             some = np.diff(offsets) > 0
             digest = [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
@@ -107,9 +108,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Shingle count, set digest, band keys and odd sketch of each document's whole text."""
-    return docs.select("doc_id", "text").mapInArrow(_sketch_batches, T.StructType([
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _sketch_batches(batches, shingle_words), T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_shingles", T.LongType()),
         T.StructField("digest", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
         T.StructField("sketch", T.BinaryType())]))
@@ -178,12 +179,12 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _links(found)
 
 
-def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for table, starts in _whole_units(batches):
         ids, texts = table.column("id").to_numpy(), pa.concat_arrays(table.column("text").cast(pa.large_string()).chunks)
         found = []
         for a, b in zip(starts[:-1], starts[1:]):
-            hashes, offsets = shingles(find_words(texts.slice(a, b - a), NOT_SPACE))
+            hashes, offsets = shingles(find_words(texts.slice(a, b - a), NOT_SPACE), length)
             sets = [np.unique(hashes[x:y]) for x, y in zip(offsets[:-1], offsets[1:])]
             sizes = np.array([len(s) for s in sets])
             owner = np.repeat(np.arange(len(sets)), sizes)
@@ -242,7 +243,7 @@ def _link_within(members: DataFrame, block: int, attach: Callable[[DataFrame], D
     return links.unionByName(compared(again.select("id", F.explode(units).alias("unit"))))
 
 
-def link_near_duplicates(docs: DataFrame) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): one row per document.
 
     ``docs`` needs doc_id (a whole number) and text; other columns are ignored.  Documents
@@ -251,7 +252,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     kept.  Null or wordless texts have an empty set and are linked with nothing.  Rows that
     repeat a doc_id each get a row.  A row without a doc_id is linked with nothing and kept.
     """
-    sketched = staged(sketch_documents(docs.withColumn("doc_id", F.col("doc_id").cast("long"))), "sketches")
+    sketched = staged(sketch_documents(docs.withColumn("doc_id", F.col("doc_id").cast("long")), shingle_words), "sketches")
     linked = sketched.where("doc_id is not null and digest is not null")
     # Equal sets are one node of the graph, so groups of copies cost one comparison.
     nodes = staged(linked.groupBy("digest").agg(F.min("doc_id").alias("id")), "nodes")
@@ -267,7 +268,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         texts, _ = split_by_keys(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), units, "id")
         return units.join(texts, "id")
 
-    links = _link_within(loose.select(F.col("component").alias("group"), "id"), SET_BLOCK, with_text, _compare_sets)
+    links = _link_within(loose.select(F.col("component").alias("group"), "id"), SET_BLOCK, with_text,
+                         lambda batches: _compare_sets(batches, shingle_words))
     components = connected_components(links).withColumnRenamed("component", "component_id")
 
     of_digest = staged(nodes.join(components, "id", "left").select(
@@ -278,10 +280,10 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents that stay: the one with the smallest doc_id of each linked group.
 
     Columns and rows stay as they are.  Rows that repeat a doc_id stay or go together, and
     rows without a doc_id stay.
     """
-    return without_keys(docs, link_near_duplicates(docs).where("not kept").select("doc_id"), "doc_id")
+    return without_keys(docs, link_near_duplicates(docs, shingle_words).where("not kept").select("doc_id"), "doc_id")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderwell.llm import (
     bpe, digest_index, hidden_markov, language_id, licenses, metric_search, mixing, near_dedup, quality, toxicity,
 )
@@ -49,6 +50,14 @@ def test_near_duplicates_follow_links_and_leave_empty_texts_alone(docs, none):
     assert near_dedup.link_near_duplicates(none).count() == 0
 
 
+def test_the_pipeline_compares_five_word_shingles(spark):
+    words = [f"w{k}" for k in range(44)]
+    # One changed word leaves 37 of 45 four-word shingles in common, but 35 of 45 five-word ones.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:22], "changed", *words[23:]]))], "doc_id long, text string")
+    assert near_dedup.drop_near_duplicates(docs).count() == 1
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_large_groups_of_near_copies_equal_comparing_all(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "SKETCH_BLOCK", 8)
     monkeypatch.setattr(near_dedup, "SET_BLOCK", 4)
