@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.llm import (
-    bpe, digest_index, hidden_markov, language_id, licenses, metric_search, mixing, near_dedup, quality, toxicity,
+    bpe, digest_index, hidden_markov, language_id, licenses, line_rules, metric_search, mixing, near_dedup, quality, toxicity,
 )
 from orderwell.llm.tables import documents, held_out
 
@@ -92,3 +92,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, quality.learn(docs, labels)).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def apply_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules once their bad lines are removed, and what the rules counted."""
+    return line_rules.clean_documents(documents(spark, folder)).drop("text")

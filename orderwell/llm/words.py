@@ -19,6 +19,10 @@ LOWER[65:91] += 32
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
+#: Bytes that belong to a line.
+NOT_LINE_BREAK = np.ones(256, bool)
+NOT_LINE_BREAK[10] = False
+
 #: Bytes of words made of digits, letters and everything beyond ASCII.
 LETTER_OR_DIGIT = np.zeros(256, bool)
 LETTER_OR_DIGIT[48:58] = LETTER_OR_DIGIT[97:123] = LETTER_OR_DIGIT[128:] = True
@@ -89,10 +93,11 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = to
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Find the runs of ``word_bytes`` in lower-cased texts; a null text has no words."""
+def find_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:
+    """Find the runs of ``word_bytes`` in texts, lower-cased unless told otherwise; a null text has no words."""
     data, offsets = text_bytes(texts)
-    data = LOWER[data]
+    if lower:
+        data = LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     filled = offsets[:-1] < offsets[1:]
@@ -104,3 +109,11 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(data, start, end, doc, first)
+
+
+def texts_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An Arrow string array over bytes that lie in a row, without going through Python strings."""
+    offsets = np.ascontiguousarray(offsets, np.int64)
+    array = pa.Array.from_buffers(pa.large_utf8(), len(offsets) - 1,
+                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+    return array.cast(pa.string())
