@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import batches, checks, updates
-from orderwell.plans import data_tests, deliveries, marts, monitoring, refresh, run_reports, staging
+from orderwell.plans import data_tests, deliveries, marts, monitoring, quarantine, refresh, run_reports, snapshots, staging
 from orderwell.session import fresh_dir
 from orderwell.sources import landing as landing_files
-from orderwell.sources import loads, run_results, sinks
+from orderwell.sources import catalog, loads, run_results, sinks
 from orderwell.sources.sinks import write_table
 from orderwell.sources.tables import read_table, table_path
 
@@ -233,20 +233,13 @@ def check_source_freshness(spark: SparkSession, root: str,
     ))
 
 
-def _built_models(spark: SparkSession, root: str, warehouse: str | None = None) -> dict[str, DataFrame]:
-    models = _staged(spark, root)
-    models["fct_order_items"] = _stored_fact(spark, root, warehouse)
-    orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
-    models["fct_orders"] = write_table(marts.orders_fact(models["fct_order_items"], orders),
-                                       stored_path(spark, warehouse, "fct_orders"))
-    models["dim_customers"] = write_table(_customer_dimension(spark, root),
-                                          stored_path(spark, warehouse, "dim_customers"))
-    return models
-
+def run_data_tests(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+    """Build the tested models, test each right after it is built, and report all twenty tests.
 
-def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Build the models and run the twenty data tests; one row per test with its failures."""
-    return data_tests.test_results(_built_models(spark, root), data_tests.DATA_TESTS)
+    A model is published to ``namespace`` unless a test of something it is built from failed.
+    """
+    raw = {name: _t(spark, root, name) for name in ("raw_orders", "raw_lineitem", "customer_feed", "geo_nations", "geo_regions")}
+    return refresh.report_tests(spark, raw, namespace or catalog.new_name("tested"))
 
 
 # ---------------------------------------------------------------- operational reports
@@ -318,6 +311,17 @@ def slowest_nodes(spark: SparkSession, root: str) -> DataFrame:
     return run_reports.slowest_nodes(read_run_results(spark, root))
 
 
+def credits_by_query_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Each warehouse's metered credits by the query tags that used it, and what idle hours cost."""
+    return monitoring.credits_by_query_tag(_t(spark, root, "warehouse_metering"), _t(spark, root, "query_history"))
+
+
+def node_failure_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each time a model or test broke in production, and when it recovered."""
+    runs = _t(spark, root, "run_results").where("target_name = 'prod'")
+    return run_reports.failure_episodes(run_results.read_run_results(runs), runs)
+
+
 # ---------------------------------------------------------------- batches and raw tables
 
 def _extract(df: DataFrame) -> DataFrame:
@@ -377,28 +381,46 @@ def replace_reference_tables(spark: SparkSession, root: str, target: str | None
 
 
 def update_rows_where(spark: SparkSession, root: str, customer_key: int = 1,
-                      segment: str = "AUTOMOBILE", warehouse: str | None = None) -> DataFrame:
+                      segment: str = "AUTOMOBILE", table: str | None = None) -> DataFrame:
     """Move one customer to another segment in the stored customer table."""
-    table = stored_path(spark, warehouse, "customer")
-    stored = sinks.replace_table(
-        staging.current_customers(_t(spark, root, "customer_feed")).drop("_loaded_at"), table)
-    updated = updates.update_where(stored, F.col("c_custkey") == customer_key, {"c_mktsegment": segment})
-    return sinks.rewrite_table(spark, updated, table)
+    table = table or catalog.new_name("customer")
+    stored = catalog.store(staging.current_customers(_t(spark, root, "customer_feed")).drop("_loaded_at"), table)
+    return catalog.store(updates.update_where(stored, F.col("c_custkey") == customer_key, {"c_mktsegment": segment}), table)
 
 
 # ---------------------------------------------------------------- whole builds
 
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, root, name) for name in staging.STAGING_SOURCES.values()}
+
+
 def build_all_models(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF,
-                     warehouse: str | None = None) -> DataFrame:
+                     namespace: str | None = None) -> DataFrame:
     """Build and test every staging model, mart and the customer snapshot; report each node."""
-    raw = {name: _t(spark, root, name) for name in
-           ("raw_orders", "raw_lineitem", "customer_feed", "part_catalog", "supplier_list",
-            "geo_nations", "geo_regions")}
-    return refresh.build_all_models(spark, raw, stored_path(spark, warehouse, "models"), as_of)
+    paths = {name: table_path(root, name) for name in staging.STAGING_SOURCES.values()}
+    return refresh.build_all_models(spark, _raw_tables(spark, root), namespace or catalog.new_name("models"), as_of, paths)
+
+
+def publish_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five marts and the customer history by name, and list what was published."""
+    return refresh.publish_marts(spark, _raw_tables(spark, root))
+
+
+def quarantine_failing_orders(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+    """Set aside customers and orders that break a data test, and list them with their reasons."""
+    return quarantine.quarantine(spark, _raw_tables(spark, root), namespace or catalog.new_name("quarantine"))
 
 
 # ---------------------------------------------------------------- further reports
 
+def customer_segment_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue by customers' segments at order time, next to that by their current ones."""
+    orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
+    items = marts.enrich_lines(marts.current_line_rows(_t(spark, root, "raw_lineitem")), orders)
+    feed = _t(spark, root, "customer_feed")
+    return marts.segment_restatement(marts.orders_fact(items, orders), staging.stage_customers(feed), snapshots.history_of_deliveries(feed))
+
+
 def late_delivery_rate_by_ship_mode(spark: SparkSession, root: str) -> DataFrame:
     """Share of late-delivered fact lines per order month and ship mode."""
     return marts.late_delivery_rate(enrich_order_items(spark, root))

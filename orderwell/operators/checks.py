@@ -48,11 +48,15 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     return child.join(bad, child[column] == bad["_k"], "left_semi")
 
 
+def out_of_range(column: str, low, high) -> Column:
+    """Whether ``column`` is below ``low`` or above ``high``."""
+    low, high = (Decimal(v) if isinstance(v, str) else v for v in (low, high))
+    return (F.col(column) < F.lit(low)) | (F.col(column) > F.lit(high))
+
+
 def check_accepted_range(rows: DataFrame, column: str, low, high) -> DataFrame:
     """Rows whose ``column`` is below ``low`` or above ``high``; both bounds and NULL pass."""
-    c = F.col(column)
-    low, high = (Decimal(v) if isinstance(v, str) else v for v in (low, high))
-    return rows.where((c < F.lit(low)) | (c > F.lit(high)))
+    return rows.where(out_of_range(column, low, high))
 
 
 def check_expression(rows: DataFrame, predicate: Column) -> DataFrame:
@@ -60,15 +64,19 @@ def check_expression(rows: DataFrame, predicate: Column) -> DataFrame:
     return rows.where(~predicate)
 
 
+def off_line_total(tolerance="1.00") -> Column:
+    """Whether an order's header total and line total differ by strictly more than ``tolerance``."""
+    return F.abs(F.col("total_price") - F.col("total_amount")) > F.lit(tolerance).cast("decimal(12,2)")
+
+
 def check_order_totals(orders_fact: DataFrame, tolerance="1.00") -> DataFrame:
     """Orders whose header total differs from the line total by strictly more than ``tolerance``.
 
     ``difference`` is header minus lines, signed and exact; a NULL header
     total is not reported.
     """
-    diff = F.col("total_price") - F.col("total_amount")
-    return (orders_fact.select("order_key", "total_price", "total_amount", diff.alias("difference"))
-            .where(F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(12,2)")))
+    return orders_fact.where(off_line_total(tolerance)).select(
+        "order_key", "total_price", "total_amount", (F.col("total_price") - F.col("total_amount")).alias("difference"))
 
 
 def source_freshness(rows: DataFrame, source_name: str, as_of: dt.datetime,

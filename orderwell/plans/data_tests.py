@@ -1,17 +1,18 @@
 """The twenty data tests of the staging models and marts.
 
-Each test is declared once, with the model and column it guards and a
-function from the built models to the offending rows (or offending distinct
-values, for ``unique`` and ``accepted_values``).  Its failure count is the
-number of rows that function returns.
+Each test is declared once, with the model and column it guards.  Most look at single
+rows, so all those of a model are counted in one pass, while it is written.  The others are
+functions from the built models to the offending rows (or offending distinct values, for
+``unique`` and ``accepted_values``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.operators import checks
@@ -24,10 +25,12 @@ ORDER_TOTAL_TOLERANCE = "1.00"
 
 @dataclass(frozen=True)
 class DataTest:
+    """A test of one column; it tells either which rows are wrong by themselves or how to find what offends."""
     model: str
     column: str
     test: str
-    offending: Callable[[dict[str, DataFrame]], DataFrame]
+    broken: Callable[[], Column] | None = None
+    offending: Callable[[dict[str, DataFrame]], DataFrame] | None = None
     parent: str | None = None      # the other model a relationships test reads
 
     @property
@@ -40,63 +43,63 @@ class DataTest:
 
 
 def _unique(model, column):
-    return DataTest(model, column, "unique", lambda m: checks.check_unique(m[model], column))
+    return DataTest(model, column, "unique", offending=lambda m: checks.check_unique(m[model], column))
 
 
 def _not_null(model, column):
-    return DataTest(model, column, "not_null", lambda m: checks.check_not_null(m[model], column))
+    return DataTest(model, column, "not_null", lambda: F.col(column).isNull())
 
 
 def _relationships(model, column, parent, field):
     return DataTest(model, column, "relationships",
-                    lambda m: checks.check_relationships(m[model], column, m[parent], field), parent)
+                    offending=lambda m: checks.check_relationships(m[model], column, m[parent], field), parent=parent)
 
 
 DATA_TESTS: list[DataTest] = [
     _unique("stg_orders", "order_key"),
     _not_null("stg_orders", "order_key"),
-    DataTest("stg_orders", "order_status", "accepted_values",
-             lambda m: checks.check_accepted_values(m["stg_orders"], "order_status", ACCEPTED_ORDER_STATUSES)),
+    DataTest("stg_orders", "order_status", "accepted_values", offending=lambda m: checks.check_accepted_values(
+                 m["stg_orders"], "order_status", ACCEPTED_ORDER_STATUSES)),
     _not_null("stg_orders", "customer_key"),
     _relationships("stg_orders", "customer_key", "stg_customers", "customer_key"),
     _unique("stg_line_items", "order_item_key"),
     _not_null("stg_line_items", "order_item_key"),
     DataTest("stg_line_items", "discount_rate", "accepted_range",
-             lambda m: checks.check_accepted_range(m["stg_line_items"], "discount_rate", *DISCOUNT_RANGE)),
+             lambda: checks.out_of_range("discount_rate", *DISCOUNT_RANGE)),
     _unique("stg_customers", "customer_key"),
     _not_null("stg_customers", "customer_key"),
     _unique("fct_order_items", "order_item_key"),
     _not_null("fct_order_items", "order_item_key"),
     DataTest("fct_order_items", "net_amount", "expression_is_true",
-             lambda m: checks.check_expression(m["fct_order_items"], F.col("net_amount") >= 0)),
+             lambda: ~(F.col("net_amount") >= 0)),
     _unique("fct_orders", "order_key"),
     _not_null("fct_orders", "order_key"),
     _relationships("fct_orders", "customer_key", "dim_customers", "customer_key"),
     DataTest("fct_orders", "total_price", "order_totals",
-             lambda m: checks.check_order_totals(m["fct_orders"], ORDER_TOTAL_TOLERANCE)),
+             lambda: checks.off_line_total(ORDER_TOTAL_TOLERANCE)),
     _unique("dim_customers", "customer_key"),
     _not_null("dim_customers", "customer_key"),
     _not_null("dim_customers", "region_name"),
 ]
 
 
-def tests_of(model: str) -> list[DataTest]:
-    return [t for t in DATA_TESTS if t.model == model]
+def row_counts(tests: Iterable[DataTest]) -> dict[str, Column]:
+    """The failures of all tests that look at single rows, as aggregates of one pass over their model."""
+    return {t.name: F.count_if(F.coalesce(t.broken(), F.lit(False))) for t in tests if t.broken}
 
 
-def test_results(models: dict[str, DataFrame], tests: list[DataTest]) -> DataFrame:
-    """One row per test: ``model, column_name, test, failures, status``.
+def count_failures(models: dict[str, DataFrame], tests: list[DataTest], counted: Mapping[str, int] | None = None) -> dict[str, int]:
+    """Failures by test name.  ``counted`` holds those already counted while a model was written.
 
-    The per-test counts are one-row aggregates unioned into a single plan, so
-    one action runs every test.
+    The others take one pass over each model for all its row tests, and one action for all the rest.
     """
-    parts = [
-        t.offending(models).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"),
-            F.lit(t.test).alias("test"), "failures")
-        for t in tests
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass"))
+    found = {t.name: counted[t.name] for t in tests if t.name in (counted or {})}
+    left = [t for t in tests if t.name not in found]
+    for model in dict.fromkeys(t.model for t in left if t.broken):
+        counts = row_counts(t for t in left if t.model == model)
+        found |= models[model].agg(*(c.alias(name) for name, c in counts.items())).first().asDict()
+    parts = [t.offending(models).agg(F.count(F.lit(1)).alias("failures")).select(F.lit(t.name).alias("name"), "failures")
+             for t in left if t.offending]
+    if parts:
+        found |= {r["name"]: r["failures"] for r in reduce(DataFrame.unionByName, parts).collect()}
+    return found

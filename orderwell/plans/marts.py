@@ -178,6 +178,40 @@ def monthly_revenue(orders_fact_rows: DataFrame, customers_dim: DataFrame) -> Da
     )
 
 
+def segment_restatement(orders_fact_rows: DataFrame, customers_dim: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly revenue by the segment customers had when they ordered, next to that by their current segment.
+
+    An order belongs to the last version of its customer (``history``, type 2) that began on or before the
+    order's date, or to the first one if it is older than all; without a date it counts under the current segment.
+    Each amount appears as ``_at_order`` and ``_current``, 0 where that view has no orders.
+
+    Orders are first summed per customer and day, and each customer's few versions travel as one list, so the
+    join sees one row per customer and day and nothing is multiplied.
+    """
+    sales = orders_fact_rows.where("customer_key is not null").groupBy("customer_key", "order_date").agg(
+        F.count("*").alias("order_count"), F.sum("net_amount").alias("net_revenue"), F.sum("total_amount").alias("gross_revenue_incl_tax"))
+    version = F.struct("valid_from", F.to_date("valid_from").alias("since"), F.col("market_segment").alias("segment"))
+    versions = history.groupBy("customer_key").agg(F.array_sort(F.collect_list(version)).alias("versions"))
+    known = sales.join(customers_dim.select("customer_key", F.col("market_segment").alias("now")), "customer_key").join(
+        versions, "customer_key", "left")
+    begun = F.filter("versions", lambda v: v["since"] <= F.col("order_date"))
+    then = F.when(F.col("order_date").isNull() | F.col("versions").isNull(), F.col("now")).when(
+        F.size(begun) > 0, F.element_at(begun, -1)["segment"]).otherwise(F.get("versions", F.lit(0))["segment"])
+    views = F.array(F.struct(F.lit("at_order").alias("view"), then.alias("market_segment")),
+                    F.struct(F.lit("current").alias("view"), F.col("now").alias("market_segment")))
+    measures = ["order_count", "net_revenue", "gross_revenue_incl_tax"]
+    rows = known.select(F.trunc("order_date", "month").alias("order_month"), *measures, F.explode(views).alias("v")).select("*", "v.*")
+    sums = rows.groupBy("order_month", "market_segment").agg(
+        *(F.sum(F.when(F.col("view") == view, F.col(m))).alias(f"{m}_{view}") for m in measures for view in ("at_order", "current")))
+    types = {f.name: f.dataType for f in sums.schema}
+
+    def shown(measure: str, view: str) -> F.Column:
+        name = f"{measure}_{view}"
+        return F.when(F.col(f"order_count_{view}").isNull(), F.lit(0).cast(types[name])).otherwise(F.col(name)).alias(name)
+
+    return sums.select("order_month", "market_segment", *(shown(m, view) for m in measures for view in ("at_order", "current")))
+
+
 def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All marts as lazy DataFrames from the raw tables (no writes)."""
     orders = current_order_rows(tables["raw_orders"])

@@ -14,13 +14,14 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwell.functions import round_half_up, since
 from orderwell.functions.columns import ratio_half_up
 
 GIB = 1024 ** 3
+HOUR_US = 3_600_000_000
 METERING_KEY = ["warehouse_name", "start_time"]
 LOAD_LOG_KEY = ["table_name", "file_name", "last_load_time"]
 
@@ -43,6 +44,45 @@ def credits_by_day(metering: DataFrame, warehouse: str, as_of: dt.datetime, days
             .orderBy("day"))
 
 
+def credits_by_query_tag(metering: DataFrame, query_history: DataFrame) -> DataFrame:
+    """Metered credits of each warehouse, charged to the query tags that used it.
+
+    A metered span's credits are shared among the queries that ran on the warehouse in it, by running time.
+    Spans in which none ran form one row per warehouse with ``idle`` true.  Tags count as logged.
+    Returns (warehouse_name, idle, query_tag, credits, queries).
+
+    Spans and queries meet by warehouse and clock hour: each is cut at full hours, so a pair is compared
+    only in the hours that both touch, and a long query shares in each of its spans.
+    """
+    def by_hour(rows: DataFrame, prefix: str) -> DataFrame:
+        hour = F.explode(F.expr(f"sequence({prefix}_from div {HOUR_US}, greatest({prefix}_from, {prefix}_to - 1) div {HOUR_US})"))
+        return rows.withColumn("hour", hour).withColumns({
+            f"{prefix}_from": F.greatest(f"{prefix}_from", F.col("hour") * HOUR_US),
+            f"{prefix}_to": F.least(f"{prefix}_to", (F.col("hour") + 1) * HOUR_US)})
+
+    span = by_hour(metering.dropDuplicates(METERING_KEY).select(
+        "warehouse_name", F.unix_micros("start_time").alias("span"), F.col("credits_used").cast("double").alias("credits_used"),
+        F.unix_micros("start_time").alias("span_from"), F.unix_micros("end_time").alias("span_to")), "span")
+    ran = by_hour(query_history.where("end_time > start_time and warehouse_name is not null").select(
+        "warehouse_name", "query_id", "query_tag", F.unix_micros("start_time").alias("ran_from"),
+        F.unix_micros("end_time").alias("ran_to")), "ran")
+    both = F.least("span_to", "ran_to") - F.greatest("span_from", "ran_from")
+    used = span.join(ran, ["warehouse_name", "hour"], "left").withColumn(
+        "us", F.when(F.col("query_id").isNotNull(), F.greatest(both, F.lit(0))).otherwise(0))
+    shares = used.groupBy("warehouse_name", "span", "credits_used", "query_tag").agg(F.sum("us").alias("us"))
+    whole = F.sum("us").over(Window.partitionBy("warehouse_name", "span"))
+    idle = F.col("whole") == 0
+    charged = shares.withColumn("whole", whole).where(idle | (F.col("us") > 0)).select(
+        "warehouse_name", idle.alias("idle"), F.when(~idle, F.col("query_tag")).alias("query_tag"), "span",
+        F.when(~idle, F.col("credits_used") * F.col("us") / F.col("whole")).otherwise(F.col("credits_used")).alias("credits"))
+    # An idle span has a row for each tag that only ran beside it in the same hour.
+    charged = charged.dropDuplicates(["warehouse_name", "idle", "query_tag", "span"]).drop("span").withColumn("queries", F.lit(0).cast("long"))
+    queries = used.where("us > 0").groupBy("warehouse_name", "query_tag").agg(F.count_distinct("query_id").alias("queries")).select(
+        "warehouse_name", F.lit(False).alias("idle"), "query_tag", F.lit(0.0).alias("credits"), "queries")
+    return charged.unionByName(queries).groupBy("warehouse_name", "idle", "query_tag").agg(
+        F.sum("credits").alias("credits"), F.sum("queries").alias("queries"))
+
+
 def slowest_queries(query_history: DataFrame, tag: str, as_of: dt.datetime, days: int = 7,
                     top: int = 20) -> DataFrame:
     """The ``top`` slowest queries with ``tag`` over the trailing ``days``.

@@ -43,3 +43,29 @@ def slowest_nodes(nodes: DataFrame, top: int = 5) -> DataFrame:
         "run_id", F.col("rank").cast("int").alias("rank"),
         F.get(F.split("unique_id", r"\."), 2).alias("node"), "execution_time",
     )
+
+
+FAILED, GOOD = ("error", "fail"), ("success", "pass", "warn")
+
+
+def failure_episodes(nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each time a node broke: since when, for how many runs, and when it recovered.
+
+    ``nodes`` are executed nodes, ``runs`` has run_id and generated_at of the runs to look at.  An episode is
+    a node's series of failed runs, in order of time, with no good run between them.  Runs that
+    skipped the node or lack it neither end nor lengthen one.
+
+    Returns (unique_id, first_failed_run, failing_since, failed_runs, recovered_at), the last NULL while it fails.
+    """
+    telling = nodes.where(F.col("unique_id").isNotNull() & F.col("status").isin(*FAILED, *GOOD))
+    seen = telling.join(runs.select("run_id", "generated_at").dropDuplicates(["run_id"]), "run_id").groupBy(
+        "unique_id", "generated_at", "run_id").agg(F.bool_or(F.col("status").isin(*FAILED)).alias("failed"))
+    earlier = Window.partitionBy("unique_id").orderBy("generated_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    # A good run has as many good runs before it as the failures it ends.
+    series = seen.withColumn("series", F.count_if(~F.col("failed")).over(earlier))
+    first = F.min(F.when(F.col("failed"), F.struct("generated_at", "run_id")))
+    return series.groupBy("unique_id", "series").agg(
+        first.alias("first"), F.count_if("failed").alias("failed_runs"),
+        F.max(F.when(~F.col("failed"), F.col("generated_at"))).alias("recovered_at")).where("failed_runs > 0").select(
+        "unique_id", F.col("first.run_id").alias("first_failed_run"), F.col("first.generated_at").alias("failing_since"),
+        "failed_runs", "recovered_at")

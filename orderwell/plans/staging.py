@@ -133,6 +133,12 @@ STAGING_SOURCES = {
 }
 
 
+def publish_staging_view(spark: SparkSession, view: str, path: str) -> None:
+    """Publish one staging view as SQL over its raw table's folder; republishing replaces it."""
+    source = "parquet.`" + path.replace("`", "``") + "`"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {staging_view_sql(view, source)}")
+
+
 def publish_staging_views(spark: SparkSession, table_paths: dict[str, str]) -> list[str]:
     """Publish the seven staging views as SQL over the raw tables' folders.
 
@@ -140,6 +146,5 @@ def publish_staging_views(spark: SparkSession, table_paths: dict[str, str]) -> l
     Republishing replaces a view of the same name.
     """
     for view, table in STAGING_SOURCES.items():
-        source = "parquet.`" + table_paths[table].replace("`", "``") + "`"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {staging_view_sql(view, source)}")
+        publish_staging_view(spark, view, table_paths[table])
     return list(STAGING_SOURCES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderwell.plans import snapshots
+from orderwell.sources import catalog
 from orderwell.sources.run_results import read_run_results, unreadable_runs
 from orderwell.streaming.file_loader import load_new_files
 
@@ -44,15 +45,16 @@ def test_a_run_document_with_one_odd_value_keeps_its_nodes(spark):
     assert {r.run_id for r in unreadable_runs(uploads).collect()} == {"stray", "cut"}
 
 
-def test_a_change_that_arrives_after_a_later_run_opens_a_version(spark, tiny, scratch):
+def test_a_change_that_arrives_after_a_later_run_opens_a_version(spark, tiny):
+    table = catalog.new_name("snap_customers")
     feed = spark.read.parquet(f"{tiny}/customer_feed.parquet").where("c_custkey < 40")
     first = feed.agg(F.min("_loaded_at")).first()[0]
     start = feed.where(F.col("_loaded_at") == first)
     later, latest = first + dt.timedelta(days=14), first + dt.timedelta(days=15)
-    history = snapshots.snapshot_customers(spark, snapshots.customers_to_compare(start, later), scratch, later)
+    history = snapshots.snapshot_customers(spark, snapshots.customers_to_compare(start, later), table, later)
     someone = start.select(F.min("c_custkey")).first()[0]
     # A made-up move, stamped before the first run but delivered after it.
     moved = start.where(F.col("c_custkey") == someone).withColumn("c_address", F.lit("elsewhere")).withColumn(
         "_loaded_at", F.lit(first + dt.timedelta(days=7)))
-    history = snapshots.snapshot_customers(spark, snapshots.customers_to_compare(start.union(moved), latest), scratch, latest)
+    history = snapshots.snapshot_customers(spark, snapshots.customers_to_compare(start.union(moved), latest), table, latest)
     assert history.where(F.col("customer_key") == someone).count() == 2

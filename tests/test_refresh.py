@@ -2,12 +2,76 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
 from orderwell import jobs
-from orderwell.plans import data_tests
+from orderwell.plans import data_tests, marts, refresh, snapshots
+from orderwell.schemas import RAW_LINEITEM, RAW_ORDERS
+from orderwell.sources import catalog
+from orderwell.sources.tables import read_table
+
+
+def made_up(spark, day: int, wrong_total: bool = False):
+    """Clean made-up deliveries up to a day: an order with one line each day, all of customer 1."""
+    stamps = [dt.datetime(2026, 1, d, 2) for d in range(1, day + 1)]
+    orders = [(k, 1, "O", Decimal("99.99" if wrong_total else "10.50"), dt.date(2025, k, 1), "1-URGENT", "c", 0, "made up", t, "o")
+              for k, t in enumerate(stamps, 1)]
+    lines = [(k, 5, 3, 1, Decimal(1), Decimal("10.00"), Decimal(0), Decimal("0.05"), "N", "O", None, None, None, None, "AIR", "made up", t, "l")
+             for k, t in enumerate(stamps, 1)]
+    feed = [(1, "A", "x st", 2, "111", Decimal(5), "BUILDING", stamps[0])]
+    return {"raw_orders": spark.createDataFrame(orders, RAW_ORDERS), "raw_lineitem": spark.createDataFrame(lines, RAW_LINEITEM),
+            "customer_feed": spark.createDataFrame(feed, "c_custkey long, c_name string, c_address string, c_nationkey int, c_phone string, "
+                                                         "c_acctbal decimal(12,2), c_mktsegment string, _loaded_at timestamp")}
+
+
+def geography(spark, root):
+    return {name: read_table(spark, root, name) for name in ("geo_nations", "geo_regions", "part_catalog", "supplier_list")}
+
+
+def test_clean_input_builds_every_model_and_the_next_day_takes_only_new_lines(spark, tiny, monkeypatch):
+    namespace, rest = catalog.new_name("clean"), geography(spark, tiny)
+    for day in (1, 2):
+        report = refresh.build_all_models(spark, made_up(spark, day) | rest, namespace, dt.datetime(2026, 1, day, 3)).collect()
+        assert {r.status for r in report} == {"success", "pass"}
+        assert {r.node: r.rows for r in report}["fct_order_items"] == day
+        # A full build on the second day would fail.
+        monkeypatch.setattr(marts, "current_line_rows", None)
+    assert spark.table(f"{namespace}.agg_monthly_revenue").count() == 2
 
 
-def test_build_all_models_reports_every_node(spark, tiny, scratch):
-    report = {r.node: r for r in jobs.build_all_models(spark, tiny, warehouse=scratch).collect()}
+def test_what_depends_on_a_failed_test_is_reported_but_not_published(spark, tiny):
+    namespace = catalog.new_name("tested")
+    found = refresh.report_tests(spark, made_up(spark, 1, wrong_total=True) | geography(spark, tiny), namespace).collect()
+    assert len(found) == 20 and [(r.test, r.failures) for r in found if r.status == "fail"] == [("order_totals", 1)]
+    assert catalog.read(spark, f"{namespace}.fct_orders").count() == 1
+    broken = made_up(spark, 1) | geography(spark, tiny)
+    broken["raw_lineitem"] = broken["raw_lineitem"].withColumn("l_discount", F.lit("0.50").cast("decimal(12,2)"))
+    found = refresh.report_tests(spark, broken, catalog.new_name("tested")).collect()
+    assert [r.test for r in found if r.status == "fail"] == ["accepted_range", "order_totals"]
+    assert catalog.read(spark, f"{namespace}.dim_customers") is not None
+
+
+def test_a_refresh_reports_the_revenue_groups_that_changed(spark, tiny):
+    namespace, rest = catalog.new_name("nightly"), geography(spark, tiny)
+    refresh.refresh_marts(spark, made_up(spark, 2) | rest, namespace)
+    changed = [tuple(r)[0:1] + tuple(r)[3:] for r in refresh.refresh_marts(spark, made_up(spark, 3) | rest, namespace).collect()]
+    assert changed == [(dt.date(2025, 3, 1), 0, 1, 0, Decimal("10.0000"), 0, Decimal("10.500000"))]
+    assert refresh.refresh_marts(spark, made_up(spark, 3) | rest, namespace).count() == 0
+
+
+def test_published_marts_hold_what_the_jobs_return(spark, tiny):
+    listed = {(r.namespace, r.table_name): (r.row_count, r.column_count) for r in jobs.publish_marts(spark, tiny).collect()}
+    assert listed["marts", "agg_monthly_revenue"] == (jobs.monthly_revenue(spark, tiny).count(), 6)
+    assert listed["marts", "fct_order_items"] == (jobs.enrich_order_items(spark, tiny).count(), len(marts.ORDER_ITEM_COLUMNS))
+    assert listed["snapshots", "snap_customers"][0] == snapshots.history_of_deliveries(read_table(spark, tiny, "customer_feed")).count()
+    assert len(listed) == 6
+
+
+def test_build_all_models_reports_every_node(spark, tiny):
+    report = {r.node: r for r in jobs.build_all_models(spark, tiny).collect()}
     models = ["stg_orders", "stg_line_items", "stg_customers", "stg_nations", "stg_regions", "stg_parts",
               "stg_suppliers", "fct_order_items", "fct_orders", "dim_customers", "dim_parts",
               "agg_monthly_revenue", "snap_customers"]
@@ -23,13 +87,9 @@ def test_build_all_models_reports_every_node(spark, tiny, scratch):
 
 
 def test_daily_refresh_skips_what_a_failed_load_feeds(spark, tiny, scratch):
-    import datetime as dt
     import gzip
     import os
 
-    from orderwell.plans import refresh
-    from orderwell.sources.tables import read_table
-
     local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
     os.makedirs(f"{local}/landing/orders/day1", exist_ok=True)
     os.makedirs(f"{local}/landing/lineitem/day1", exist_ok=True)
@@ -42,7 +102,7 @@ def test_daily_refresh_skips_what_a_failed_load_feeds(spark, tiny, scratch):
                  ("customer_feed", "part_catalog", "supplier_list", "geo_nations", "geo_regions")}
     run_time = dt.datetime(2026, 7, 1, 2, 0, tzinfo=dt.timezone.utc)
     report = {r.node: r for r in refresh.daily_refresh(
-        spark, f"{scratch}/landing", f"{scratch}/warehouse", reference, run_time).collect()}
+        spark, f"{scratch}/landing", f"{scratch}/warehouse", reference, run_time, catalog.new_name("daily")).collect()}
     assert report["load_orders"].status == "error"
     assert report["load_lineitem"].status == "success"
     assert report["freshness_lineitem"].status == "pass"

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from orderwell import jobs
-from orderwell.plans import monitoring, reference_sql, run_reports
-from orderwell.sources import run_results
+from orderwell.plans import monitoring, quarantine, reference_sql, refresh, run_reports
+from orderwell.sources import catalog, run_results
+from orderwell.sources.tables import read_table
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -73,3 +74,39 @@ def test_run_results_skip_broken_documents(spark):
     assert problems == {"test.p.b.x1": ("FAIL", "Grüße"), "model.p.c": ("WARN", "")}
     slow = [(r.rank, r.node) for r in run_reports.slowest_nodes(nodes, top=2).collect()]
     assert sorted(slow) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (jobs.credits_by_query_tag, "credits_by_tag"), (jobs.node_failure_episodes, "node_failure_episodes"),
+    (jobs.customer_segment_restatement, "segment_restatement"), (jobs.quarantine_failing_orders, "quarantine_reasons"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_report_over_several_tables_matches_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), duck(root), reference_sql(sql))
+
+
+def test_what_the_quarantine_leaves_passes_all_data_tests(spark, odd):
+    raw = {name: read_table(spark, odd, name) for name in ("raw_orders", "raw_lineitem", "customer_feed", "geo_nations", "geo_regions")}
+    namespace = catalog.new_name("quarantine")
+    reasons = quarantine.quarantine(spark, raw, namespace)
+    assert reasons.count() > 0
+    passed = raw | {name: catalog.read(spark, f"{namespace}.{name}") for name in quarantine.KEYS}
+    assert {r.status for r in refresh.report_tests(spark, passed, catalog.new_name("tested")).collect()} == {"pass"}
+    for name, keys in quarantine.KEYS.items():
+        apart = catalog.read(spark, f"{namespace}.{name}_set_aside")
+        assert passed[name].count() + apart.count() == raw[name].select(*keys).distinct().count()
+
+
+def test_credits_follow_running_time_across_hours(spark):
+    at = dt.datetime(2026, 1, 1)
+    hour, half = dt.timedelta(hours=1), dt.timedelta(minutes=30)
+    # Made up: a span of two hours, one of half an hour in which nothing runs though the rest of that hour is used, and a repeated row.
+    metered = [("W", at, at + 2 * hour, 8.0), ("W", at + 2 * hour, at + 2 * hour + half, 1.0), ("W", at + 2 * hour + half, at + 3 * hour, 2.0),
+               ("W", at + 20 * hour, at + 21 * hour, 0.5)]
+    ran = [("a", "x", "W", at + half, at + hour + half), ("b", None, "W", at, at + hour),
+           ("c", "x", "W", at + 2 * hour + half, at + 9 * hour), ("d", "y", "V", at, at + hour)]
+    found = monitoring.credits_by_query_tag(
+        spark.createDataFrame([*metered, metered[0]], "warehouse_name string, start_time timestamp, end_time timestamp, credits_used double"),
+        spark.createDataFrame(ran, "query_id string, query_tag string, warehouse_name string, start_time timestamp, end_time timestamp"))
+    assert {tuple(r) for r in found.collect()} == {("W", False, "x", 6.0, 2), ("W", False, None, 4.0, 1), ("W", True, None, 1.5, 0)}

@@ -5,7 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from orderwell.plans import snapshots
+import pytest
+
+from orderwell.plans import reference_sql, snapshots
+from orderwell.sources import catalog
+from orderwell.sources.tables import read_table
+from tests.compare import assert_same, duck
 
 COLS = ("customer_key long, customer_name string, customer_address string, nation_key int, "
         "phone_number string, account_balance decimal(12,2), market_segment string")
@@ -15,7 +20,8 @@ def t(day):
     return dt.datetime(2026, 1, day, 1, 0)
 
 
-def test_versions_open_and_close_on_watched_columns(spark, scratch):
+def test_versions_open_and_close_on_watched_columns(spark):
+    table = catalog.new_name("snap_customers")
     # Made-up customers for the test.
     day1 = [(1, "A", "x st", 1, "111", Decimal("5.00"), "BUILDING"),
             (2, "B", None, 2, "222", Decimal("1.00"), "MACHINERY"),
@@ -28,7 +34,7 @@ def test_versions_open_and_close_on_watched_columns(spark, scratch):
             (4, "D", "w st", 4, "444", Decimal("2.00"), "AUTOMOBILE")]
     history = None
     for day, rows in ((1, day1), (2, day2), (3, day3), (3, day3)):
-        history = snapshots.snapshot_customers(spark, spark.createDataFrame(rows, COLS), scratch, t(day))
+        history = snapshots.snapshot_customers(spark, spark.createDataFrame(rows, COLS), table, t(day))
     got = sorted((r.customer_key, r.valid_from.day, r.valid_to.day if r.valid_to else None,
                   r.phone_number, r.market_segment, r.customer_address) for r in history.collect())
     assert got == [
@@ -41,3 +47,36 @@ def test_versions_open_and_close_on_watched_columns(spark, scratch):
     ]
     assert history.select("version_id").distinct().count() == 6
     assert history.where("valid_to IS NULL").groupBy("customer_key").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("switched", [0, 1, 2])
+def test_a_stopped_run_loses_no_version_and_is_made_good(spark, monkeypatch, switched):
+    table, switch = catalog.new_name("snap_customers"), catalog.switch_parts
+    # Made-up customers; the second one moves, is seen moving by a run that stops, and by the next run a month later.
+    start = [(k, "A", "x st", 1, "111", Decimal("5.00"), "BUILDING") for k in (1, 2)]
+    moved = [start[0], (2, "A", "y st", *start[1][3:])]
+    snapshots.snapshot_customers(spark, spark.createDataFrame(start, COLS), table, t(1))
+
+    def stop_early(session, name, part, path, parts):
+        switch(session, name, part, path, list(parts)[:switched])
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "switch_parts", stop_early)
+        with pytest.raises(RuntimeError, match="stopped"):
+            snapshots.snapshot_customers(spark, spark.createDataFrame(moved, COLS), table, t(2))
+    done = switched == 2
+    after = snapshots.read_history(spark, table).collect()
+    assert sorted((r.customer_key, r.customer_address, r.valid_to is None) for r in after) == (
+        [(1, "x st", True), (2, "x st", False), (2, "y st", True)] if done else [(1, "x st", True), (2, "x st", True)])
+    later = dt.datetime(2026, 2, 3)
+    history = snapshots.snapshot_customers(spark, spark.createDataFrame(moved, COLS), table, later)
+    assert sorted((r.customer_key, r.customer_address, r.valid_to) for r in history.collect() if r.valid_to or r.customer_key == 1) == [
+        (1, "x st", None), (2, "x st", t(2) if done else later)]
+    assert history.count() == 3
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_history_in_one_pass_matches_the_reference(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(snapshots.history_of_deliveries(read_table(spark, root, "customer_feed")), duck(root), reference_sql("customer_versions"))

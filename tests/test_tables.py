@@ -13,7 +13,7 @@ from orderwell import jobs
 from orderwell.operators import updates
 from orderwell.plans import reference_sql
 from orderwell.schemas import LINEITEM_FIELDS, ORDERS_FIELDS
-from orderwell.sources import landing, sinks
+from orderwell.sources import catalog, landing, sinks
 from tests.compare import assert_same, duck, rows_of, sql_rows
 
 
@@ -121,11 +121,16 @@ def test_replace_table_replaces(spark, scratch):
     assert sinks.replace_table(a.limit(2), f"{scratch}/t").count() == 2
 
 
-def test_publish_table_in_a_namespace(spark, scratch):
-    table = sinks.publish_table(spark.range(3), "marts_test", "numbers", path=f"{scratch}/numbers")
-    assert table.count() == 3
-    again = sinks.publish_table(spark.range(2), "marts_test", "numbers", path=f"{scratch}/numbers")
-    assert again.count() == 2
+def test_a_published_table_is_replaced_in_one_step(spark, monkeypatch):
+    name = catalog.new_name("numbers")
+    first = catalog.publish(spark.range(3), "marts_test", name)
+    again = catalog.publish(first.where("id > 0").withColumn("note", F.lit("x")), "marts_test", name)
+    assert (first.count(), again.count(), spark.table(f"marts_test.{name}").count()) == (3, 2, 2)
+    # A build that fails leaves the table as it was; dropping a column declares it anew.
+    with pytest.raises(Exception, match="made up"):
+        catalog.publish(spark.range(5).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), "marts_test", name)
+    assert spark.table(f"marts_test.{name}").count() == 2
+    assert catalog.publish(spark.range(0), "marts_test", name).columns == ["id"]
 
 
 def test_only_own_staging_folders_can_be_removed(spark, scratch):
