@@ -3,11 +3,13 @@
 Documents are counted into cells of source, language and topic.  The cells' token weights
 are scaled to each margin's target shares in turn until all margins hold at once, which
 keeps the way the three go together in the corpus.  No cell gets more than the tokens it
-has.  A cell's wanted weight over its actual one gives its documents' sampling probability.
+has, and a scarce category's target is lowered to what it can give, so that it never shrinks the
+sample.  A cell's wanted weight over its actual one gives its documents' sampling probability.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +21,9 @@ MARGINS = ("source", "lang", "topic")
 
 #: Without given targets, a category's share of tokens is taken to this power.
 TEMPER = 0.7
-#: Share of all tokens that the sample should have; it has fewer where the targets can't hold otherwise.
+#: Share of all tokens that the sample has.
 KEEP = 0.5
-#: Share of its tokens that the scarcest category gives at most, so that the margins can be met together.
+#: Share of its tokens that a scarce category gives at most, so that the margins can be met together.
 SCARCEST = 0.95
 
 #: Topics and what gives them away in a lower-cased text; the most frequent one wins.
@@ -36,8 +38,6 @@ UNKNOWN = "unknown"
 
 #: Scaling passes in one plan, plans at most, and the relative error that is near enough.
 PASSES, PLANS, TOLERANCE = 4, 12, 1e-6
-#: After so many plans without success each further one makes the sample a tenth smaller.
-PATIENCE = 5
 
 
 def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
@@ -63,32 +63,47 @@ def cell_columns() -> list[Column]:
 
 
 def tempered_targets(cells: DataFrame, margin: str, temper: float = TEMPER) -> DataFrame:
-    """(category, target): each category's share of tokens to the power ``temper``, adding up to 1."""
-    sizes = cells.groupBy(F.col(margin).alias("category")).agg(F.pow(F.sum("n_tokens"), F.lit(temper)).alias("size"))
-    return sizes.select("category", (F.col("size") / F.sum("size").over(Window.partitionBy())).alias("target"))
+    """(category, target): each category's share of tokens to the power ``temper``, up to a common factor."""
+    return cells.groupBy(F.col(margin).alias("category")).agg(F.pow(F.sum("n_tokens"), F.lit(temper)).alias("target"))
+
+
+def reachable_targets(cells: DataFrame, margin: str, target: DataFrame, size: float, most: float) -> DataFrame:
+    """(``margin``, target) for a sample of ``size`` tokens: in proportion to the wanted targets, adding up to 1.
+
+    No category's target is above the share ``most`` of its own tokens; what scarce ones lack goes to the others.
+    """
+    owned = cells.groupBy(margin).agg((F.sum("n_tokens") * most / size).alias("limit"))
+    wanted = staged(owned.join(target.select(F.col("category").alias(margin), "target"), margin), "targets")
+    factor, limited = 0.0, F.lit(False)
+    while True:
+        given, free = wanted.agg(F.coalesce(F.sum(F.when(limited, F.col("limit"))), F.lit(0.0)),
+                                 F.sum(F.when(~limited, F.col("target")))).first()
+        # Each round limits more categories, until the others can take the rest.
+        after = (1 - given) / free if free else factor
+        if after <= factor * (1 + 1e-12):
+            return wanted.select(margin, F.least("limit", F.col("target") * factor).alias("target"))
+        factor = after
+        limited = F.col("target") * factor >= F.col("limit")
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP) -> DataFrame:
     """Add ``weight``, the cells' token shares in a sample that meets the targets of all margins, and ``probability``.
 
     ``cells`` has one row per source, lang and topic with n_tokens above 0.  A category
-    without a target keeps nothing.  The sample has the share ``keep`` of all tokens, or as
-    much as the targets allow.
+    without a target keeps nothing.  The sample has the share ``keep`` of the other tokens.  If the
+    margins can't all be met together, a warning says by how much they are missed.
     """
     for margin, target in targets.items():
-        cells = cells.join(target.where("target > 0").select(F.col("category").alias(margin), F.col("target").alias(f"{margin}_target")), margin)
-    everything, reach = Window.partitionBy(), []
-    for margin in targets:
-        own, target = Window.partitionBy(margin), F.col(f"{margin}_target")
-        # Targets of categories that no cell has go to the others.
-        cells = cells.withColumn("part", target / F.count("*").over(own)).withColumn(
-            f"{margin}_target", target / F.sum("part").over(everything))
-        reach.append(F.sum("n_tokens").over(own) / target)
-    tokens = F.sum("n_tokens").over(everything)
-    size = F.least(keep * tokens, SCARCEST * F.min("reach").over(everything))
-    fitted = staged(cells.withColumn("reach", F.array_min(F.array(*reach))).withColumn("weight", F.col("n_tokens") / tokens).withColumn(
-        "most", F.col("n_tokens") / size).drop("part", "reach"), "cells")
-    for plan in range(PLANS):
+        cells = cells.join(target.where("target > 0").select(F.col("category").alias(margin)), margin, "left_semi")
+    cells = staged(cells, "cells")
+    tokens = cells.agg(F.sum("n_tokens")).first()[0] or 1
+    size = keep * tokens
+    fitted = cells.withColumn("weight", F.col("n_tokens") / tokens).withColumn("most", F.col("n_tokens") / size)
+    for margin, target in targets.items():
+        fitted = fitted.join(reachable_targets(cells, margin, target, size, max(keep, SCARCEST)).withColumnRenamed(
+            "target", f"{margin}_target"), margin)
+    fitted, error = staged(fitted, "cells"), None
+    for _ in range(PLANS):
         for _ in range(PASSES):
             fitted = fitted.withColumn("error", F.lit(0.0))
             for margin in targets:
@@ -100,10 +115,11 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP)
                 scale = F.when((F.col("free") > 0) & (target > F.col("whole")), (target - F.col("whole")) / F.col("free")).otherwise(target / now)
                 fitted = fitted.withColumn("error", F.greatest("error", F.abs(now / target - 1))).withColumn("weight", F.col("weight") * scale)
         fitted = staged(fitted, "cells")
-        if fitted.where(F.col("error") > TOLERANCE).isEmpty():
+        error = fitted.agg(F.max("error")).first()[0] or 0.0
+        if error <= TOLERANCE:
             break
-        if plan + 1 >= PATIENCE:
-            fitted = fitted.withColumn("most", F.col("most") / 0.9)
+    else:
+        warnings.warn(f"the targets can't be met together; some category is off by {error:.1%}", stacklevel=2)
     return fitted.withColumn("weight", F.least("weight", "most")).withColumn("probability", F.col("weight") / F.col("most")).drop(
         "most", "error", "whole", "free", *(f"{m}_target" for m in targets))
 
@@ -111,8 +127,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP)
 def plan_mix(counted: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> DataFrame:
     """(source, lang, topic, weight, probability) of each cell of ``counted`` rows.
 
-    ``targets`` gives a margin's categories their shares, which add up to 1; margins
-    without any are tempered.  Documents without words are in no cell.
+    ``targets`` gives a margin's categories their shares; margins without any are tempered.  Documents without words are in no cell.
     """
     cells = staged(counted.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"), "cells")
     spark, given = counted.sparkSession, targets or {}

@@ -105,19 +105,41 @@ def test_raked_weights_meet_their_targets(spark, docs, none):
     assert mixing.mix_documents(none).count() == mixing.sample_mix(none).count() == 0
 
 
-def test_expected_shares_of_the_sample_meet_their_targets(spark):
+def plain_targets(tokens: dict[str, int], size: float) -> dict[str, float]:
+    """Tempered shares of a sample, none above 95% of what its category has."""
+    wanted = {c: n ** mixing.TEMPER for c, n in tokens.items()}
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        factor = (low + high) / 2
+        shares = {c: min(factor * w, mixing.SCARCEST * tokens[c] / size) for c, w in wanted.items()}
+        low, high = (factor, high) if sum(shares.values()) < 1 else (low, factor)
+    return shares
+
+
+@pytest.mark.parametrize("rare", [None, 50])
+def test_the_sample_has_the_size_asked_for_and_meets_its_targets(spark, rare):
     random = np.random.default_rng(4)
     sizes = {"source": [60, 25, 10, 5], "lang": [80, 15, 5], "topic": [90, 8, 2]}
-    made = [(f"s{i}", f"l{j}", f"t{k}", int(a * b * c * random.uniform(0.3, 3)) + 1) for i, a in enumerate(sizes["source"])
+    made = [(f"s{i}", f"l{j}", f"t{k}", int(1000 * a * b * c * random.uniform(0.3, 3)) + 1) for i, a in enumerate(sizes["source"])
             for j, b in enumerate(sizes["lang"]) for k, c in enumerate(sizes["topic"])]
+    # One language with hardly any text must not shrink the sample.
+    made += [("s0", "rare", "t0", rare)] if rare else []
     counted = spark.createDataFrame(made, "source string, lang string, topic string, n_tokens long")
     rate = {(r.source, r.lang, r.topic): r.probability for r in mixing.plan_mix(counted).collect()}
-    assert all(0 < p <= 1 for p in rate.values()) and max(rate.values()) == 1
+    assert all(0 < p <= 1 for p in rate.values())
     expected = sum(n * rate[tuple(cell)] for *cell, n in made)
-    for k, margin in enumerate(sizes):
-        have = {c: sum(r[3] for r in made if r[k] == c) ** mixing.TEMPER for c in {r[k] for r in made}}
+    assert expected == pytest.approx(mixing.KEEP * sum(r[3] for r in made), rel=1e-4)
+    for k in range(3):
+        have = {c: sum(r[3] for r in made if r[k] == c) for c in {r[k] for r in made}}
         got = {c: sum(r[3] * rate[r[:3]] for r in made if r[k] == c) / expected for c in have}
-        assert got == pytest.approx({c: h / sum(have.values()) for c, h in have.items()}, rel=1e-4)
+        assert got == pytest.approx(plain_targets(have, expected), rel=1e-4)
+
+
+def test_targets_that_exclude_each_other_are_reported(spark):
+    cells = spark.createDataFrame([("a", "en", "x", 100), ("b", "de", "x", 100)], "source string, lang string, topic string, n_tokens long")
+    targets = {"source": {"a": 0.9, "b": 0.1}, "lang": {"en": 0.1, "de": 0.9}}
+    with pytest.warns(UserWarning, match="can't be met together"):
+        mixing.rake(cells, {m: spark.createDataFrame([*t.items()], "category string, target double") for m, t in targets.items()}, 0.4)
 
 
 def test_pieces_join_to_the_encoding_of_the_whole(docs):
