@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.llm.tables import staged
-from orderwell.llm.words import NOT_SPACE, Words, find_words, slices
+from orderwell.llm.words import NOT_SPACE, Words, find_words, slices, text_bytes
 
 STATES = 8
 #: Words with a symbol of their own, and classes for all others.
@@ -31,7 +31,7 @@ OWN_SYMBOLS, CLASSES = 2000, 256
 COMMON_SHARE = 1e-6
 PASSES = 4
 #: Many texts step through the recursion together.
-BATCH_BYTES = 3_000_000
+BATCH_BYTES, BATCH_SYMBOLS = 3_000_000, 500_000
 #: Distinct words that a task counts before it hands them on.
 HELD_WORDS = 1_000_000
 
@@ -106,7 +106,7 @@ class WordModel:
             symbol[own] = self.symbols[slot[own]]
         return Reading(words, h, count, symbol, self.n_symbols - 1)
 
-    def forward(self, text: "Reading", keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    def forward(self, text: "Symbols", keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
         """Natural log-likelihood of each text's symbols; with ``keep`` also the scaled forward values."""
         likelihood = np.zeros(len(text.length))
         states = np.empty((text.length.sum(), len(self.start)), np.float32) if keep else None
@@ -123,7 +123,7 @@ class WordModel:
         out[text.order] = likelihood
         return out, states, scales
 
-    def expected_counts(self, text: "Reading") -> np.ndarray:
+    def expected_counts(self, text: "Symbols") -> np.ndarray:
         """Expected starts, moves and emissions, in one row of numbers."""
         _, alpha, scales = self.forward(text, keep=True)
         beta = np.ones_like(alpha)
@@ -151,16 +151,13 @@ class WordModel:
         self.emit = (emit / emit.sum(axis=0)).astype(np.float32)
 
 
-class Reading:
+class Symbols:
     """The symbols of some texts, each closed by the end symbol, in one flat array."""
 
-    def __init__(self, words: Words, hashes: np.ndarray, count: np.ndarray, symbol: np.ndarray, end: int):
-        self.words, self.hashes, self.count, self.symbol = words, hashes, count, symbol
-        self.length = np.diff(words.first) + 1
-        self.first = np.concatenate([[0], np.cumsum(self.length)[:-1]]).astype(np.int64)
-        self.flat = np.full(self.length.sum(), end)
-        self.flat[np.arange(len(symbol)) + words.doc] = symbol
-        self.order = np.argsort(-self.length, kind="stable")
+    def __init__(self, flat: np.ndarray, length: np.ndarray):
+        self.flat, self.length = flat, length
+        self.first = np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64)
+        self.order = np.argsort(-length, kind="stable")
 
     def steps(self) -> Iterator[tuple[int, int, np.ndarray]]:
         """(step, texts that reach it, their places in ``flat``), longest texts first."""
@@ -170,6 +167,30 @@ class Reading:
             yield t, int(n), first[:n] + t
 
 
+class Reading(Symbols):
+    """The symbols of some texts with the words they stand for."""
+
+    def __init__(self, words: Words, hashes: np.ndarray, count: np.ndarray, symbol: np.ndarray, end: int):
+        self.words, self.hashes, self.count, self.symbol = words, hashes, count, symbol
+        length = np.diff(words.first) + 1
+        flat = np.full(length.sum(), end)
+        flat[np.arange(len(symbol)) + words.doc] = symbol
+        super().__init__(flat, length)
+
+
+def _stored_symbols(docs: DataFrame, sent: Broadcast) -> DataFrame:
+    """Each text's symbols as little-endian 16-bit numbers, so that words are looked up once for all passes."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, size=BATCH_BYTES):
+                text = sent.value.read(part.column("text"))
+                ends = np.concatenate([[0], 2 * np.cumsum(text.length)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+                    pa.binary(), part.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(text.flat.astype("<u2"))])], ["symbols"])
+
+    return staged(docs.select("text").mapInArrow(read, "symbols binary"), "symbols")
+
+
 def _first_model(counts: DataFrame) -> WordModel:
     """Sizes and common words of the counted training text, with states still to be learned."""
     words = counts.where("class >= 0")
@@ -205,18 +226,20 @@ def train(docs: DataFrame, counts: DataFrame) -> WordModel:
     """
     model = _first_model(counts)
     context = docs.sparkSession.sparkContext
+    symbols = _stored_symbols(docs, context.broadcast(model))
     for _ in range(PASSES):
         sent = context.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
             total = 0.0
             for batch in batches:
-                for part in slices(batch, size=BATCH_BYTES):
-                    total = total + sent.value.expected_counts(sent.value.read(part.column("text")))
+                for part in slices(batch, "symbols", BATCH_SYMBOLS * 2):
+                    data, offsets = text_bytes(part.column("symbols"))
+                    total = total + sent.value.expected_counts(Symbols(data.view("<u2").astype(np.int64), np.diff(offsets) // 2))
             if isinstance(total, np.ndarray):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(total)], ["cell", "n"])
 
-        cells = docs.mapInArrow(expect, "cell int, n double").groupBy("cell").agg(
+        cells = symbols.mapInArrow(expect, "cell int, n double").groupBy("cell").agg(
             F.sum("n").alias("n")).toArrow()
         gathered = np.zeros(STATES + STATES * STATES + model.n_symbols * STATES)
         gathered[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
