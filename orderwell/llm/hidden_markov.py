@@ -106,41 +106,34 @@ class WordModel:
             symbol[own] = self.symbols[slot[own]]
         return Reading(words, h, count, symbol, self.n_symbols - 1)
 
-    def forward(self, text: "Symbols", keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-        """Natural log-likelihood of each text's symbols; with ``keep`` also the scaled forward values."""
-        likelihood = np.zeros(len(text.length))
-        states = np.empty((text.length.sum(), len(self.start)), np.float32) if keep else None
-        scales = np.empty(text.length.sum(), np.float32) if keep else None
+    def forward(self, text: "Symbols", keep: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
+        """Natural log-likelihood of each text's symbols, with emissions, forward values (if kept) and scales by step."""
+        seen = self.emit[text.by_step]
+        states = np.empty_like(seen) if keep else None
+        scales = np.empty(len(seen), np.float32)
         now = None
-        for t, n, at in text.steps():
-            now = (self.start if t == 0 else now[:n] @ self.move) * self.emit[text.flat[at]]
-            scale = now.sum(axis=1)
-            now = now / scale[:, None]
-            likelihood[:n] += np.log(scale)
+        for t, (a, b) in enumerate(text.steps):
+            now = (self.start if t == 0 else now[:b - a] @ self.move) * seen[a:b]
+            scales[a:b] = now.sum(axis=1)
+            now /= scales[a:b, None]
             if keep:
-                states[at], scales[at] = now, scale
-        out = np.empty_like(likelihood)
-        out[text.order] = likelihood
-        return out, states, scales
+                states[a:b] = now
+        return text.sum_by_text(np.log(scales)), seen, states, scales
 
     def expected_counts(self, text: "Symbols") -> np.ndarray:
         """Expected starts, moves and emissions, in one row of numbers."""
-        _, alpha, scales = self.forward(text, keep=True)
+        _, seen, alpha, scales = self.forward(text, keep=True)
+        seen /= scales[:, None]
         beta = np.ones_like(alpha)
-        later = np.zeros((0, len(self.start)), np.float32)
-        for t, n, at in reversed(list(text.steps())):
+        for (before, _), (a, b) in zip(reversed(text.steps[:-1]), reversed(text.steps[1:])):
             # Texts are in order of length, so those that go on come first.
-            if len(later):
-                beta[at[:len(later)]] = later @ self.move.T
-            later = beta[at] * self.emit[text.flat[at]] / scales[at][:, None]
-        inner = np.ones(len(alpha), bool)
-        inner[text.first] = False
-        arrived = (beta * self.emit[text.flat] / scales[:, None])[inner]
-        moves = self.move * (alpha[np.flatnonzero(inner) - 1].T @ arrived)
+            beta[before:before + b - a] = (beta[a:b] * seen[a:b]) @ self.move.T
+        begun = text.steps[0][1] if text.steps else 0
+        moves = self.move * (alpha[text.step_before()].T @ (beta * seen)[begun:])
         gamma = alpha * beta
         gamma /= gamma.sum(axis=1, keepdims=True)
-        emitted = np.stack([np.bincount(text.flat, g, self.n_symbols) for g in gamma.T], axis=1)
-        return np.concatenate([gamma[text.first].sum(axis=0), moves.ravel(), emitted.ravel()])
+        emitted = np.stack([np.bincount(text.by_step, g, self.n_symbols) for g in gamma.T], axis=1)
+        return np.concatenate([gamma[:begun].sum(axis=0), moves.ravel(), emitted.ravel()])
 
     def update(self, counts: np.ndarray) -> None:
         """Take over expected counts, smoothed."""
@@ -152,19 +145,32 @@ class WordModel:
 
 
 class Symbols:
-    """The symbols of some texts, each closed by the end symbol, in one flat array."""
+    """The symbols of some texts, each closed by the end symbol, in one flat array.
+
+    ``by_step`` has them in the order of the recursion: first symbols of all texts, longest text first,
+    then the second ones, so that each of the ``steps`` is one slice.
+    """
 
     def __init__(self, flat: np.ndarray, length: np.ndarray):
         self.flat, self.length = flat, length
-        self.first = np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64)
-        self.order = np.argsort(-length, kind="stable")
-
-    def steps(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(step, texts that reach it, their places in ``flat``), longest texts first."""
-        first, length = self.first[self.order], self.length[self.order]
-        reach = len(length) - np.searchsorted(length[::-1], np.arange(1, length[0] + 1)) if len(length) else []
-        for t, n in enumerate(reach):
-            yield t, int(n), first[:n] + t
+        self.rank = np.empty(len(length), np.int64)
+        self.rank[np.argsort(-length, kind="stable")] = np.arange(len(length))
+        self.reach = len(length) - np.searchsorted(np.sort(length), np.arange(1, length.max(initial=0) + 1))
+        ends = np.cumsum(self.reach)
+        starts = ends - self.reach
+        self.steps = list(zip(starts.tolist(), ends.tolist()))
+        step = np.arange(len(flat)) - np.repeat(np.cumsum(length) - length, length)
+        self.by_step = np.empty_like(flat)
+        self.by_step[starts[step] + np.repeat(self.rank, length)] = flat
+
+    def step_before(self) -> np.ndarray:
+        """Where the symbol before each one lies in ``by_step``, for all but first symbols."""
+        return np.arange(self.reach[:1].sum(), len(self.flat)) - np.repeat(self.reach[:-1], self.reach[1:])
+
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums of values in the order of ``by_step``, one for each text."""
+        place = np.arange(len(values)) - np.repeat([a for a, _ in self.steps], self.reach).astype(np.int64)
+        return np.bincount(place, values, len(self.length))[self.rank]
 
 
 class Reading(Symbols):
