@@ -5,7 +5,7 @@ code generation; none needs a Python UDF.
 """
 
 from orderwell.functions.columns import (
-    decode_order_status, late_delivery, line_amounts, round_half_up, since,
+    late_delivery, line_amounts, round_half_up, since,
 )
 from orderwell.functions.keys import surrogate_key
 from orderwell.functions.rows import latest_rows, latest_rows_sql, row_digest_sql

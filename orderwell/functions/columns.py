@@ -15,15 +15,6 @@ ORDER_STATUS_NAMES = {
 }
 
 
-def decode_order_status(code: Column) -> Column:
-    """Exact, case-sensitive decode of an order status code; unknown codes give NULL."""
-    expr = None
-    for raw, name in ORDER_STATUS_NAMES.items():
-        expr = (F.when(code == raw, F.lit(name)) if expr is None
-                else expr.when(code == raw, F.lit(name)))
-    return expr
-
-
 def line_amounts(price: Column, discount: Column, tax: Column) -> dict[str, Column]:
     """The five exact money amounts of an order line.
 

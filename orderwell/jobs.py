@@ -118,6 +118,12 @@ def build_order_items_fact(spark: SparkSession, root: str, warehouse: str | None
     return _stored_fact(spark, root, warehouse)
 
 
+def _orders_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact as one lazy plan from the raw tables."""
+    orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
+    return marts.orders_fact(marts.enrich_lines(marts.current_line_rows(_t(spark, root, "raw_lineitem")), orders), orders)
+
+
 def _stored_orders_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     items = _stored_fact(spark, root, warehouse)
     orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
@@ -210,13 +216,12 @@ def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
     """Line fact rows with a negative net amount."""
-    return checks.check_expression(_stored_fact(spark, root), F.col("net_amount") >= 0)
+    return checks.check_expression(enrich_order_items(spark, root), F.col("net_amount") >= 0)
 
 
 def check_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose header total differs from their line total by more than 1.00."""
-    return checks.check_order_totals(_stored_orders_fact(spark, root),
-                                     data_tests.ORDER_TOTAL_TOLERANCE)
+    return checks.check_order_totals(_orders_fact(spark, root), data_tests.ORDER_TOTAL_TOLERANCE)
 
 
 FRESHNESS_WARN = dt.timedelta(hours=24)
@@ -415,10 +420,8 @@ def quarantine_failing_orders(spark: SparkSession, root: str, namespace: str | N
 
 def customer_segment_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue by customers' segments at order time, next to that by their current ones."""
-    orders = marts.current_order_rows(_t(spark, root, "raw_orders"))
-    items = marts.enrich_lines(marts.current_line_rows(_t(spark, root, "raw_lineitem")), orders)
     feed = _t(spark, root, "customer_feed")
-    return marts.segment_restatement(marts.orders_fact(items, orders), staging.stage_customers(feed), snapshots.history_of_deliveries(feed))
+    return marts.segment_restatement(_orders_fact(spark, root), staging.stage_customers(feed), snapshots.history_of_deliveries(feed))
 
 
 def late_delivery_rate_by_ship_mode(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
