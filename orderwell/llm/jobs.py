@@ -78,10 +78,10 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """Which document stays of each group of equal texts, by way of a digest index.
 
-    ``index`` names an index table of earlier batches; without one a new index is started.
+    ``index`` is the folder of an index of earlier batches; without one a new index is started.
     """
-    index = digest_index.create_index(spark, index)
-    return digest_index.find_exact_copies(documents(spark, folder), index).select(
+    table = digest_index.create_index(spark, index)
+    return digest_index.find_exact_copies(documents(spark, folder), table).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

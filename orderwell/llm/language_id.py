@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from orderwell.llm.words import LOWER, slices, text_bytes
 
-#: Labelled documents and bytes of text that a language's automaton is built on at most.
-DOCUMENTS, AUTOMATON_BYTES = 64, 24_000
+#: Labelled documents and characters of text that a language is learned from at most.
+DOCUMENTS, CHARACTERS = 64, 30_000
 #: Texts are parsed in blocks of so many bytes, side by side; a phrase ends with its block.
 BLOCK = 1024
 UNDETERMINED = "und"
@@ -88,7 +88,10 @@ class Parser:
 
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How many phrases each text has in each language, and each text's number of symbols."""
-        data, offsets = _symbols(texts)
+        return self.count(*_symbols(texts))
+
+    def count(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts given as symbols."""
         size = np.diff(offsets)
         blocks = -(-size // BLOCK)
         doc = np.repeat(np.arange(len(size)), blocks)
@@ -117,6 +120,8 @@ class Parser:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and how clearly it wins: 0 for a tie, towards 1 for no rival."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         total, size = self.phrases(texts)
         cost = total / self.usual
         order = np.argsort(cost, axis=1, kind="stable")
@@ -130,32 +135,37 @@ class Parser:
 def learn(docs: DataFrame) -> Parser:
     """Build the automata from doc_id, text and lang of ``docs``.
 
-    Each language takes up to ``DOCUMENTS`` documents by a hash of their ids, and as much of
-    their text as ``AUTOMATON_BYTES`` allow; a quarter as much more tells how many phrases
-    its texts usually need.
+    Each language takes up to ``DOCUMENTS`` documents by a hash of their ids, and from all of
+    them equal stretches that begin at a place given by the id, ``CHARACTERS`` in all; what
+    short documents lack, the longer ones add.  Four fifths build the automaton, and the rest
+    tells how many phrases the language's texts usually need.  Rows without an id, a text or
+    a language are left out.  Without any other row every text will be undetermined.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order, whole = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"), Window.partitionBy("lang")
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= DOCUMENTS)
-    # Only a few narrow rows for each language are broadcast.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "place", "text").collect()
+    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= DOCUMENTS).withColumn("stretch", F.ceil(CHARACTERS / F.count("*").over(whole)).cast("int"))
+    # Only a few narrow rows for each language are broadcast, and four stretches of each text return.
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - F.col("stretch"), F.lit(0)) + 1).cast("int")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "lang", "place", "stretch", F.substring("text", begin + 1, F.col("stretch") * 4).alias("text")).collect()
     texts: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], r["place"])):
+    stretch = {r["lang"]: r["stretch"] for r in rows}
+    for r in sorted(rows, key=lambda r: (r["lang"], r["place"], r["text"])):
         texts.setdefault(r["lang"], []).append(r["text"])
     if not texts:
-        raise ValueError("no document with a language to learn from")
+        return Parser([], np.zeros((0, SYMBOLS), np.int32), np.zeros(0, int), np.zeros(0))
     tables, tests, roots = [], [], []
-    for own in texts.values():
-        # Turns of a block each keep one long document from filling the automaton.
-        blocks = [t[k:k + BLOCK] for k in range(0, max(map(len, own)), BLOCK) for t in own if k < len(t)]
-        data, _ = _symbols(pa.array([" ".join(blocks)[:AUTOMATON_BYTES * 5 // 4]]))
+    for lang, own in texts.items():
+        turns = [t[k:k + stretch[lang]] for k in range(0, 4 * stretch[lang], stretch[lang]) for t in own if k < len(t)]
+        data, _ = _symbols(pa.array([" ".join(turns)[:CHARACTERS]]))
         cut = len(data) * 4 // 5
         roots.append(sum(map(len, tables)))
         table = suffix_automaton(data[:cut])
         tables.append(np.where(table < 0, -1, table + roots[-1]))
-        tests.append("".join(blocks)[cut:cut * 5 // 4])
+        tests.append(data[cut:])
     parser = Parser(list(texts), np.concatenate(tables).astype(np.int32), np.array(roots), np.ones(len(texts)))
-    total, size = parser.phrases(pa.array(tests))
+    total, size = parser.count(np.concatenate(tests), np.cumsum([0, *map(len, tests)]))
     rate = np.diag(total) / np.maximum(size, 1)
     # Languages with very little text can't tell; they get the average.
     parser.usual = np.where(size >= BLOCK, rate, rate[size >= BLOCK].mean() if (size >= BLOCK).any() else 1.0)

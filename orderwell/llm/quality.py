@@ -78,6 +78,8 @@ class Neighbours:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The share of the neighbours' weight that votes 1; texts without pairs get the base rate."""
+        if not len(self.points):
+            return np.full(len(texts), 0.5)
         pair, doc = _pairs(texts)
         width = self.project.shape[0]
         counts = np.bincount(doc * width + self.column[pair], minlength=len(texts) * width).reshape(-1, width)
@@ -125,12 +127,14 @@ def learn(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) ->
 
     ``labels`` has doc_id and a label of 0 or 1; rows without either are left out.  The choice
     follows a hash of the id, so it doesn't depend on how the tables are partitioned.
+    Without any labelled document the vote is empty, and every text will score 0.5.
     """
+    empty = Neighbours(np.zeros(_PAIRS, int), np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), np.zeros(0))
     usable = labels.toDF("doc_id", "label").where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).where(
         ~held_out("doc_id", folds, fold))
     sizes = {int(r["label"]): r["count"] for r in usable.groupBy("label").count().collect()}
     if not sizes:
-        raise ValueError("no labelled document to learn from")
+        return empty
     chosen = None
     for label in sorted(sizes):
         some = usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(PER_CLASS)
@@ -140,18 +144,17 @@ def learn(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) ->
         F.col("label").cast("int").alias("label"), "text").mapInArrow(
         _count_pairs, "label int, pairs array<int>, counts array<int>")
     examples = counted.toArrow()
-    if not examples.num_rows:
-        raise ValueError("no labelled document to learn from")
-    return fit(examples, sizes)
+    return fit(examples, sizes) if examples.num_rows else empty
 
 
 def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
     """``docs`` with quality_score (0 to 1), from each whole text.
 
-    A null or empty text gets the share of good documents among the labelled ones.
+    A null or empty text gets the share of good documents among the labelled ones.  A column
+    that is already called quality_score is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    columns = docs.columns
+    columns = [c for c in docs.columns if c.lower() != "quality_score"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

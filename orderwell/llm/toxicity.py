@@ -26,7 +26,7 @@ from orderwell.llm.words import LETTER_OR_DIGIT, find_words, slices
 
 #: Labelled documents of each class that are learned from at most, and windows of theirs a round.
 PER_CLASS, TRAIN_WINDOWS = 1500, 10_000
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 WORD_ROWS, TRIGRAM_ROWS, WIDTH, STATE = 8192, 4096, 12, 12
 ROUNDS, BATCH, RATE = 4, 128, 0.01
 THRESHOLD = 0.5
@@ -149,10 +149,7 @@ class Network:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The highest window score of each text; texts without words get the share of toxic labels."""
-        w = windows_of(texts)
-        best = np.full(len(texts), -np.inf)
-        if len(w.doc):
-            np.maximum.at(best, w.doc, self.forward(w, w.index))
+        best = _best(self, windows_of(texts), len(texts))
         return np.where(np.isfinite(best), _sigmoid(np.maximum(best, -50)), self.base)
 
 
@@ -223,7 +220,7 @@ def fit(texts: pa.Array, labels: np.ndarray, base: float) -> Network:
 
 
 def _best(network: Network, w: Windows, n: int) -> np.ndarray:
-    """The highest logit of each text's windows."""
+    """The highest logit of each text's windows, some at a time, so that long texts need no more memory."""
     best = np.full(n, -np.inf)
     for k in range(0, len(w.doc), 2048):
         rows = np.arange(k, min(k + 2048, len(w.doc)))
@@ -253,18 +250,20 @@ def _boundary(best: np.ndarray, labels: np.ndarray, base: float) -> np.float32:
 def learn(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> Network:
     """Train on up to ``PER_CLASS`` labelled documents of each class outside the held-out fold.
 
-    ``labels`` has doc_id and a label of 0 or 1; rows without either are left out.
+    ``labels`` has doc_id and a label of 0 or 1; rows without either are left out.  Without
+    any labelled document nothing is known to be toxic, and every text will score 0.
     """
     usable = labels.toDF("doc_id", "label").where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).where(
         ~held_out("doc_id", folds, fold))
     base = usable.agg(F.avg("label")).first()[0]
-    if base is None:
-        raise ValueError("no labelled document to learn from")
     chosen = [usable.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(PER_CLASS) for k in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(
         "doc_id", "text", F.col("label").cast("int").alias("label")).toArrow().sort_by("doc_id")
-    return fit(pa.concat_arrays(rows.column("text").chunks) if rows.num_rows else pa.array([], pa.string()),
-               rows.column("label").to_numpy(), float(base))
+    if not rows.num_rows:
+        silent = Network()
+        silent.base, silent.p["out"][:], silent.p["bias"][:] = 0.0, 0, -np.inf
+        return silent
+    return fit(pa.concat_arrays(rows.column("text").chunks), rows.column("label").to_numpy(), float(base))
 
 
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderwell.llm import (
@@ -90,6 +91,30 @@ def test_the_digest_index_keeps_the_largest_id_and_remembers_batches(spark, docs
     assert sorted(r.doc_id for r in stays.collect()) == [1, 2, 3, 5, 7, 8, 9, 10]
 
 
+def test_another_session_reopens_the_index_and_a_repeated_batch_gets_its_answer(spark, docs, tmp_path):
+    folder = str(tmp_path / "index")
+    first = digest_index.create_index(spark, folder, buckets=4)
+    stays = sorted(r.doc_id for r in digest_index.drop_exact_copies(docs, first, "monday").collect())
+    spark.sql(f"DROP TABLE {first}")  # as in a session whose catalog doesn't know the table
+    again = digest_index.create_index(spark, folder, buckets=16)
+    assert sorted(r.doc_id for r in digest_index.drop_exact_copies(docs, again, "monday").collect()) == stays
+    assert digest_index.drop_exact_copies(docs, again, "tuesday").count() == 0
+    assert spark.table(again).count() == len(stays)
+
+
+def test_exact_copies_equal_grouping_all_texts(spark):
+    random = np.random.default_rng(8)
+    some = ["a b", "A b", "a  b", "Été", "été", "", None, "c"]
+    texts = [some[k] for k in random.integers(len(some), size=200)]
+    groups: dict[str, list[int]] = {}
+    for k, t in enumerate(texts):
+        groups.setdefault(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""), []).append(k)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = digest_index.find_exact_copies(docs, digest_index.create_index(spark)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {
+        k: (own[-1], len(own), k == own[-1]) for own in groups.values() for k in own}
+
+
 def test_raked_weights_meet_their_targets(spark, docs, none):
     cells = spark.createDataFrame([("a", "en", "t", 90), ("a", "de", "t", 10), ("b", "en", "t", 30), ("b", "de", "u", 70)],
                                   "source string, lang string, topic string, n_tokens long")
@@ -208,6 +233,61 @@ def test_languages_are_told_apart(spark):
     assert found == {1: "xx", 2: "yy", 3: "und", 4: "und", None: "xx"}
 
 
+def test_related_languages_in_another_script_are_told_apart(spark):
+    # Made-up sentences: two invented languages share half of their words, and all texts open alike.
+    words = {"xx": "като миру сора дом",
+             "yy": "като миру ість їжак"}
+    random = np.random.default_rng(6)
+    opening = "the same english opening line " * 40
+    made = [(k, opening + " ".join(random.choice(words[lang].split(), 1500)), lang) for k, lang in enumerate(["xx", "yy"] * 10)]
+    parser = language_id.learn(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    assert (parser.usual < 0.5).all() and parser.usual[0] != parser.usual[1]
+    unseen = [" ".join(random.choice(words[lang].split(), 30)) for lang in ["xx", "yy"] * 20]
+    assert parser.predict(pa.array(unseen))[0] == ["xx", "yy"] * 20
+
+
+def test_without_labels_or_documents_the_classifiers_have_defined_results(spark, docs, none):
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert {r.score for r in toxicity.score_toxicity(docs, toxicity.learn(docs, labels)).collect()} == {0.0}
+    scored = quality.score_quality(docs.withColumn("quality_score", F.lit("old")), quality.learn(docs, labels))
+    assert scored.columns == [*docs.columns, "quality_score"]
+    assert {r.quality_score for r in scored.collect()} == {0.5}
+    found = language_id.identify_languages(docs, language_id.learn(none)).collect()
+    assert {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+    assert toxicity.score_toxicity(none, toxicity.learn(none, labels)).count() == 0
+    assert quality.score_quality(none, quality.learn(none, labels)).count() == 0
+
+
+def test_gradients_equal_differences_of_the_loss():
+    w = toxicity.windows_of(pa.array(["tea boat lamp river", "grump stone tea", "a"]))
+    network, label = toxicity.Network(), np.array([0.0, 1.0, 1.0])
+
+    def loss() -> float:
+        logit = network.forward(w, w.index).astype(np.float64)
+        return float(np.mean(np.logaddexp(0, logit) - label * logit))
+
+    found = network.gradients(w, w.index, label)
+    for name, values in network.p.items():
+        at = np.unravel_index(np.abs(found[name]).argmax(), values.shape)
+        before, step = values[at], np.float32(1e-2)
+        values[at] = before + step
+        above = loss()
+        values[at] = before - step
+        below = loss()
+        values[at] = before
+        assert found[name][at] == pytest.approx((above - below) / (2 * step), rel=0.02, abs=1e-4), name
+
+
+def test_encoding_equals_the_tokenizers_library(rows):
+    definition = bpe.tokenizer_file()
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    encoder = bpe.Encoder(definition, piece_chars=40)
+    for text in {r[1] or "" for r in rows}:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_classifiers_tell_unseen_documents_apart(spark):
     # Made-up documents: the word grump makes one toxic, and capitals make one poor.
     random = np.random.default_rng(3)
