@@ -18,8 +18,10 @@ def order_redeliveries(raw_orders: DataFrame) -> DataFrame:
     counts as a value).
     """
     distinct = raw_orders.dropDuplicates()
+    # Values differ if the least isn't the greatest, or if some but not all are NULL; unlike
+    # distinct counts, this is one aggregate without a copy of each row per field.
     changed = [
-        (F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("\u0000null"))) > 1)
+        (F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))))
         .alias(f"{c[2:]}_changed")
         for c in WATCHED_ORDER_FIELDS
     ]

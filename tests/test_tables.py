@@ -64,6 +64,14 @@ def test_update_is_idempotent_and_ignores_nulls(spark):
     assert rows_of(none) == rows_of(table)
 
 
+def test_export_counts_an_empty_batch(spark, scratch):
+    orders = spark.createDataFrame([(1, dt.date(1995, 1, 1)), (1, dt.date(1995, 1, 1))], "o_orderkey long, o_orderdate date")
+    lines = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "l_orderkey long, l_linenumber int")
+    found = landing.export_batches(orders, lines, f"{scratch}/out", dt.date(1996, 1, 1)).collect()
+    assert {(r.table_name, r.batch): r.row_count for r in found} == {
+        ("orders", "history"): 2, ("lineitem", "history"): 2, ("orders", "next"): 0, ("lineitem", "next"): 0}
+
+
 def test_export_round_trips_through_the_landing_reader(spark, odd, scratch):
     summary = {(r.table_name, r.batch): (r.row_count, r.file_count)
                for r in jobs.export_landing_batch(spark, odd, landing=scratch).collect()}
