@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.functions import late_delivery, latest_rows, line_amounts
+from orderwell.functions.keys import surrogate_key
 from orderwell.plans.staging import (
     LINE_RENAMES, current_customers, rename_customers, stage_line_items, stage_nations,
     stage_orders, stage_parts, stage_regions,
@@ -38,6 +39,9 @@ ORDER_CARRY = [
     "o_orderpriority", "o_clerk", "o_shippriority", "_loaded_at",
 ]
 
+# Joined columns that an enriched line doesn't carry on.
+UNUSED_IN_FACT = ("_order_key", "line_status")
+
 
 def current_order_rows(raw_orders: DataFrame) -> DataFrame:
     """Staged current row of every order (greatest load stamp; repeats once)."""
@@ -56,23 +60,29 @@ def current_line_rows(raw_lineitem: DataFrame, extra: dict[str, str] | None = No
     return stage_line_items(latest, extra)
 
 
-def enrich_lines(lines: DataFrame, orders: DataFrame, order_extra: Sequence[str] = ()) -> DataFrame:
+def enrich_lines(lines: DataFrame, orders: DataFrame, order_extra: Sequence[str] = (),
+                 gather_by: str | None = None) -> DataFrame:
     """Join staged lines to staged orders (inner) and add amounts and the late flag.
 
     ``lines`` holds staged line rows, ``orders`` one staged row per order key.
-    Lines without an order are dropped; ``_loaded_at`` is the line's.  Columns
+    Lines without an order are dropped; ``_loaded_at`` is the line's.  The hashed line key is made
+    after the join, since its text would be a third of what the join shuffles.  Columns
     the staged lines carry beyond the standard ones follow, in their order, and then
-    the ``order_extra`` columns of the orders.
+    the ``order_extra`` columns of the orders.  For a table parted by one of these, ``gather_by`` brings the
+    rows of a partition together before the key and the amounts make them longer.
     """
     standard = set(stage_line_items_columns())
     extra = [c for c in lines.columns if c not in standard]
     o = orders.select(
         F.col("order_key").alias("_order_key"), "customer_key", "order_date", "order_status", *order_extra,
     )
-    joined = lines.join(o, lines["order_key"] == o["_order_key"], "inner")
+    joined = lines.drop("order_item_key").join(o, F.col("order_key") == F.col("_order_key"), "inner")
+    if gather_by:
+        joined = joined.select(*[c for c in joined.columns if c not in UNUSED_IN_FACT]).hint("rebalance", gather_by)
     amounts = line_amounts(F.col("extended_price"), F.col("discount_rate"), F.col("tax_rate"))
     return joined.select(
-        "order_item_key", "order_key", "line_number", "customer_key", "part_key", "supplier_key",
+        surrogate_key("order_key", "line_number").alias("order_item_key"),
+        "order_key", "line_number", "customer_key", "part_key", "supplier_key",
         "order_date", "order_status", "ship_date", "commit_date", "receipt_date", "ship_mode",
         "return_flag", "quantity",
         *[amounts[name].alias(name) for name in
