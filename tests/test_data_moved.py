@@ -24,3 +24,11 @@ def raw(spark, tiny):
 def test_the_line_key_is_hashed_after_the_join(raw):
     above, below = optimized(marts.order_items_enriched(raw["raw_lineitem"], raw["raw_orders"])).split("Join Inner", 1)
     assert "md5(" in above and "md5(" not in below
+
+
+def test_rows_put_aside_have_a_known_size(spark):
+    few = spark.range(1_000_000).where("id % 300000 = 7")
+    aside = catalog.read_aside(few, "few")
+    assert sorted(r.id for r in aside.collect()) == sorted(r.id for r in few.collect())
+    size = [int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for df in (few, aside)]
+    assert size[1] < size[0] / 100
