@@ -32,3 +32,13 @@ def test_rows_put_aside_have_a_known_size(spark):
     assert sorted(r.id for r in aside.collect()) == sorted(r.id for r in few.collect())
     size = [int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for df in (few, aside)]
     assert size[1] < size[0] / 100
+
+
+def test_stored_tables_are_compressed_with_zstd_in_any_session(spark):
+    before = spark.conf.get("spark.sql.parquet.compression.codec")
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        files = catalog.store(spark.range(5), catalog.new_name("numbers")).inputFiles()
+    finally:
+        spark.conf.set("spark.sql.parquet.compression.codec", before)
+    assert files and all(".zstd." in f for f in files)
