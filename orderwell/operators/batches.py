@@ -24,8 +24,8 @@ def lines_for_orders(lines: DataFrame, orders: DataFrame, order_key: str = "o_or
                      line_key: str = "l_orderkey") -> DataFrame:
     """Lines whose order key belongs to ``orders``, each line once however often its order repeats.
 
-    This is a semi join on the distinct order keys; the planner decides from
-    their size whether to broadcast them.
+    This is a semi join on the distinct order keys.  Each task holds its share of the keys in a hash
+    table and lets the lines pass by, so whole lines with their comments are never sorted.
     """
     keys = orders.select(F.col(order_key).alias("_batch_key")).where(F.col("_batch_key").isNotNull()).distinct()
-    return lines.join(keys, lines[line_key] == keys["_batch_key"], "left_semi")
+    return lines.join(keys.hint("shuffle_hash"), lines[line_key] == keys["_batch_key"], "left_semi")

@@ -42,3 +42,8 @@ def test_stored_tables_are_compressed_with_zstd_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.parquet.compression.codec", before)
     assert files and all(".zstd." in f for f in files)
+
+
+def test_lines_of_a_batch_are_not_sorted(spark, raw):
+    plan = lines_for_orders(raw["raw_lineitem"], raw["raw_orders"])._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
