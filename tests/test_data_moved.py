@@ -47,3 +47,22 @@ def test_stored_tables_are_compressed_with_zstd_in_any_session(spark):
 def test_lines_of_a_batch_are_not_sorted(spark, raw):
     plan = lines_for_orders(raw["raw_lineitem"], raw["raw_orders"])._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_a_full_build_gathers_months_before_rows_get_long(spark, raw, monkeypatch):
+    plans, write = [], catalog.write_parts
+
+    def noted(rows, part, name, measures=None, gathered=False):
+        plans.append((optimized(rows), gathered))
+        return write(rows, part, name, measures, gathered)
+
+    monkeypatch.setattr(catalog, "write_parts", noted)
+    table = catalog.new_name("fct_order_items")
+    incremental.full_build(spark, raw["raw_lineitem"], raw["raw_orders"], table)
+    [(plan, gathered)] = plans
+    assert gathered and "md5(" in plan.split("RebalancePartitions")[0]
+    plans.clear()
+    # A repair writes its full build once, and the table reads months from there.
+    incremental.repair_order_items(spark, raw["raw_lineitem"], raw["raw_orders"].withColumn("o_orderstatus", F.lit("P")), table)
+    assert [("Join Inner" in plan, gathered) for plan, gathered in plans] == [(True, True)]
+    assert {r[0] for r in incremental.read_fact(spark, table).select("order_status").distinct().collect()} == {"partially_fulfilled"}
