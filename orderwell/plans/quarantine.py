@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderwell.functions import latest_rows, line_amounts
 from orderwell.operators.checks import off_line_total, out_of_range
 from orderwell.plans.data_tests import DISCOUNT_RANGE, ORDER_TOTAL_TOLERANCE
+from orderwell.session import remove_own_dir
 from orderwell.sources import catalog
 
 KEYS = {"raw_orders": ["o_orderkey"], "raw_lineitem": ["l_orderkey", "l_linenumber"], "customer_feed": ["c_custkey"]}
@@ -56,7 +57,9 @@ def quarantine(spark: SparkSession, raw: dict[str, DataFrame], namespace: str) -
     Each raw table's passing rows are stored in ``namespace`` under the table's own name, and the
     others as ``<name>_set_aside``.  Returns (entity, entity_key, reason), stored as ``reasons``.
     """
-    current = {name: latest_rows(raw[name], keys, what=name) for name, keys in KEYS.items()}
+    # Each is read four times or more, so the current rows are picked once and put aside.
+    aside = {name: catalog.write_aside(latest_rows(raw[name], keys, what=name), f"current-{name}")[0] for name, keys in KEYS.items()}
+    current = {name: spark.read.parquet(path) for name, path in aside.items()}
     customers = failing_customers(current["customer_feed"], raw["geo_nations"], raw["geo_regions"])
     customers = catalog.publish(customers.select(F.lit("customer").alias("entity"), "entity_key", "reason"), namespace, "customer_reasons")
     orders = failing_orders(current["raw_orders"], current["raw_lineitem"], current["customer_feed"], customers)
@@ -65,4 +68,5 @@ def quarantine(spark: SparkSession, raw: dict[str, DataFrame], namespace: str) -
         listed = reasons.where(F.col("entity") == entity).select(F.col("entity_key").alias(key)).distinct()
         catalog.publish(current[name].join(listed, key, "left_anti"), namespace, name)
         catalog.publish(current[name].join(listed, key, "left_semi"), namespace, f"{name}_set_aside")
+        remove_own_dir(spark, aside[name])
     return reasons

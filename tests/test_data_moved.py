@@ -66,3 +66,10 @@ def test_a_full_build_gathers_months_before_rows_get_long(spark, raw, monkeypatc
     incremental.repair_order_items(spark, raw["raw_lineitem"], raw["raw_orders"].withColumn("o_orderstatus", F.lit("P")), table)
     assert [("Join Inner" in plan, gathered) for plan, gathered in plans] == [(True, True)]
     assert {r[0] for r in incremental.read_fact(spark, table).select("order_status").distinct().collect()} == {"partially_fulfilled"}
+
+
+def test_quarantine_picks_current_rows_once(spark, raw, monkeypatch):
+    plans, publish = [], catalog.publish
+    monkeypatch.setattr(catalog, "publish", lambda df, *names: plans.append(optimized(df)) or publish(df, *names))
+    quarantine.quarantine(spark, raw, catalog.new_name("checked"))
+    assert len(plans) == 8 and not any("unix_micros" in plan for plan in plans)
