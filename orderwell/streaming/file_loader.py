@@ -12,6 +12,9 @@ run, which replays the planned batch.
 A file stream names every file below its source to the driver on each run.  So a run looks only
 into the folders that changed since the last finished one: beside the checkpoint's own files, the loader
 notes how many files and bytes each folder held, and when it last changed.  If that note is lost, all are looked through.
+
+Spark then looks up every file to load in a task of its own, and what a task reports to the driver is several times
+larger than what it found.  So a run lets few tasks look up many files each.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +36,8 @@ from orderwell.sources.landing import CSV_READ_OPTIONS
 FOLDERS = "landed-folders.json"
 #: Characters that mean something in a path pattern.
 GLOB = r"[\\{}\[\]*?,^]"
+#: Spark's setting for the most tasks that look up files, and what a run sets it to on clusters of fewer cores.
+LOOKUP_TASKS, FEW_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 8
 
 
 class LoadFailed(RuntimeError):
@@ -95,6 +102,17 @@ def landed_folders(spark: SparkSession, source_dir: str) -> dict[str, list[int]]
     return found
 
 
+@contextmanager
+def few_lookup_tasks(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, look up files in about as many tasks as the cluster runs at once, or fewer if the session says so."""
+    most = spark.conf.get(LOOKUP_TASKS)
+    spark.conf.set(LOOKUP_TASKS, min(int(most), max(FEW_TASKS, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LOOKUP_TASKS, most)
+
+
 def load_new_files(spark: SparkSession, source_dir: str, schema: T.StructType, target: str,
                    checkpoint: str, loaded_at: dt.datetime,
                    max_files_per_trigger: int | None = None) -> None:
@@ -110,15 +128,16 @@ def load_new_files(spark: SparkSession, source_dir: str, schema: T.StructType, t
             return
         if len(names) < len(folders) and not re.search(GLOB, "".join(names)):
             changed = f"{source_dir}/{{{','.join(names)}}}"
-    query = (landed_rows(spark, changed, schema, loaded_at, max_files_per_trigger)
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start(target))
-    try:
-        query.awaitTermination()
-    except Exception as err:
-        raise LoadFailed(f"load of {source_dir} stopped on a malformed record: {err}") from err
+    with few_lookup_tasks(spark):
+        query = (landed_rows(spark, changed, schema, loaded_at, max_files_per_trigger)
+                 .writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start(target))
+        try:
+            query.awaitTermination()
+        except Exception as err:
+            raise LoadFailed(f"load of {source_dir} stopped on a malformed record: {err}") from err
     if query.exception() is not None:
         raise LoadFailed(f"load of {source_dir} stopped on a malformed record: {query.exception()}")
     if folders:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderwell.operators.batches import lines_for_orders
 from orderwell.plans import incremental, marts, quarantine
 from orderwell.sources import catalog
 from orderwell.sources.tables import read_table
+from orderwell.streaming.file_loader import load_new_files
 
 
 def optimized(df) -> str:
@@ -73,3 +77,18 @@ def test_quarantine_picks_current_rows_once(spark, raw, monkeypatch):
     monkeypatch.setattr(catalog, "publish", lambda df, *names: plans.append(optimized(df)) or publish(df, *names))
     quarantine.quarantine(spark, raw, catalog.new_name("checked"))
     assert len(plans) == 8 and not any("unix_micros" in plan for plan in plans)
+
+
+def test_a_load_looks_up_many_files_in_few_tasks(spark, scratch, monkeypatch):
+    runs, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda *args: runs.append(start(*args)) or runs[-1])
+    numbers = spark.range(70)
+    numbers.repartitionByRange(70, "id").write.option("header", True).csv(f"{scratch}/in/batch_1")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    load_new_files(spark, f"{scratch}/in", numbers.schema, f"{scratch}/raw", f"{scratch}/checkpoint", dt.datetime(2026, 5, 20))
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/raw").collect()) == list(range(70))
+    seen = spark.sparkContext.statusTracker()
+    tasks = [seen.getStageInfo(k).numTasks for job in seen.getJobIdsForGroup(str(runs[0].runId)) for k in seen.getJobInfo(job).stageIds]
+    assert len(tasks) == 2 and max(tasks) < 20  # one stage looks the files up, one loads them
+    assert spark.conf.get(setting) == before
